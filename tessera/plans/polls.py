@@ -332,3 +332,43 @@ SELECT age_band, ord, weight, share, parent_share, band_lo, band_lo + share AS b
        printf('%.1f', parent_share * 100) || '%' AS parent_label
 FROM stacked
 """
+
+
+# -- Current-responses table and sketches ---------------------------------------------
+
+def merge_responses(responses: DataFrame, root: str) -> DataFrame:
+    """Upsert raw responses into the current-responses table at ``root``; return it."""
+    from tessera.operators.upsert import upsert_latest
+    cols = [f.name for f in responses.schema.fields]
+    return upsert_latest(responses.select(*cols), root, "response_id", "submitted_at")
+
+
+def response_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the poll responses into the current-responses table (idempotent)."""
+    return merge_responses(_responses(spark, data_dir),
+                           table_path(spark, "poll_response_upsert", data_dir, "current"))
+
+
+# Relative standard error of the distinct-respondent sketch (HyperLogLog++).
+RESPONDENT_RSD = 0.01
+
+
+def distinct_respondents_of(responses: DataFrame, rsd: float = RESPONDENT_RSD) -> DataFrame:
+    """``poll_id, rows, respondents``: exact rows and estimated distinct respondents per poll.
+
+    The sketch is merged from per-task partial sketches, so the busy poll costs
+    one fixed-size sketch per task rather than a shuffle of its respondents.
+    """
+    return responses.groupBy("poll_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("respondent_id", rsd).cast("bigint").alias("respondents"))
+
+
+def distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_respondents_of(_responses(spark, data_dir))
+
+
+RESPONSE_UPSERT_SQL = """
+SELECT * FROM poll_responses
+QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY submitted_at DESC) = 1
+"""

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.schemas import SCHEMAS
 
-# Bumped when the on-disk layout of written tables changes, so an old layout is
-# never read as a new one.
-LAYOUT_VERSION = "v1"
+from tessera import __version__
+
+# Written tables are kept per release: a new release never resumes a stream or
+# merges into a table that an older release wrote.
+LAYOUT_VERSION = "v" + __version__
 
 
 def input_path(data_dir: str, name: str) -> str:

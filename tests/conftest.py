@@ -34,11 +34,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
+    from pyspark import SparkConf
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-tests-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        shared = tempfile.mkdtemp(prefix="tessera-tests-")
-        session.conf.set("spark.checkpoint.dir", shared)
-        session.sparkContext.setCheckpointDir(shared)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
