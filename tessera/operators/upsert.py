@@ -3,21 +3,59 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.operators.latest import latest_per_key
-from tessera.sources.snapshots import read_current, write_generation
+from tessera.sources.snapshots import current_generation, read_bucketed, write_generation
 
+# Buckets of an upserted table.  Fixed when the table is first written (the
+# count is recorded with each generation); size it so one bucket of the full
+# table fits a task comfortably (for example total size / 512 MB).
+DEFAULT_BUCKETS = 64
 
-def upsert_latest(updates: DataFrame, root: str, key: str, order: str) -> DataFrame:
+
+def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``updates`` into the table at ``root``; a row wins only if its ``order`` is later.
 
     Rows tied on ``(key, order)`` must be identical, which makes the merge
     commutative and idempotent: batches can arrive in any order, be split any
     way, or be merged twice after a restart, and the table ends the same.
-    Each task reduces its rows to one per key before the shuffle on ``key``.
+
+    Plan: the batch is reduced to its latest row per key (each task combines
+    its own rows first, so a key resent a million times stays cheap) and hashed
+    into the table's buckets; the table itself is stored bucketed on ``key``, so
+    the full outer join reads it bucket by bucket without shuffling it, and the
+    merged rows are written back bucket for bucket as the next generation.
     Returns the new table.
     """
     spark = updates.sparkSession
-    existing = read_current(spark, root, updates.schema)
-    merged = updates if existing is None else existing.unionByName(updates)
-    return write_generation(latest_per_key(merged, key, order).select(*updates.columns), root)
+    cols = updates.columns
+    current = current_generation(spark, root)
+    if current is not None and current[1] is not None:
+        buckets = current[1]
+    incoming = latest_per_key(updates, key, order).repartition(buckets, key)
+    registered = None
+    if current is None:
+        merged = incoming.select(*cols)
+    else:
+        path, stored_buckets = current
+        if stored_buckets is None:
+            existing = spark.read.schema(updates.schema).parquet(path).repartition(buckets, key)
+        else:
+            existing, registered = read_bucketed(spark, path, updates.schema, key, buckets)
+        old = existing.select(*cols, F.lit(True).alias("_stored"))
+        new = incoming.select(*cols, F.lit(True).alias("_arrived"))
+        joined = old.alias("o").join(new.alias("n"), on=key, how="full_outer")
+        take_new = F.coalesce(
+            F.col("o._stored").isNull()
+            | (F.col("n._arrived").isNotNull() & (F.col(f"n.`{order}`") > F.col(f"o.`{order}`"))),
+            F.lit(False))
+        merged = joined.select(*[
+            F.col(key) if c == key else
+            F.when(take_new, F.col(f"n.`{c}`")).otherwise(F.col(f"o.`{c}`")).alias(c)
+            for c in cols])
+    table = write_generation(merged, root, bucket_by=key, buckets=buckets)
+    if registered:
+        spark.sql(f"DROP TABLE IF EXISTS {registered}")
+    return table

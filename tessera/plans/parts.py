@@ -95,9 +95,10 @@ def texts_without_codes_of(texts: DataFrame) -> DataFrame:
     """
     has_code = contains_match("text", "m_codes") | contains_match("text", "c_codes")
     empty = F.col("text").isNull() | (trim_blanks("text", BLANKS_AND_NEWLINES) == F.lit(""))
-    reason = F.when(empty, F.lit("empty")).when(~has_code, F.lit("no_code"))
-    flagged = texts.select("text_id", "part_id", "source", reason.alias("reason"))
-    return flagged.where(F.col("reason").isNotNull()).distinct()
+    # The pattern test stays in the filter only; the reason needs just the blank test.
+    listed = texts.where(empty | ~has_code)
+    reason = F.when(empty, F.lit("empty")).otherwise(F.lit("no_code"))
+    return listed.select("text_id", "part_id", "source", reason.alias("reason")).distinct()
 
 
 def m_code_c_code_pairs_of(texts: DataFrame) -> DataFrame:
@@ -108,8 +109,9 @@ def m_code_c_code_pairs_of(texts: DataFrame) -> DataFrame:
     """
     m = F.array_distinct(matches("text", "m_codes"))
     c = F.array_distinct(matches("text", "c_codes"))
-    both = (texts.select("text_id", "part_id", m.alias("m"), c.alias("c"))
-                 .where((F.size("m") > 0) & (F.size("c") > 0)))
+    # No size filter first: it would be pushed below the projection and run both
+    # regular expressions twice; exploding an empty array already yields nothing.
+    both = texts.select("text_id", "part_id", m.alias("m"), c.alias("c"))
     pairs = (both.select("text_id", "part_id", F.explode("m").alias("m_code"), "c")
                  .select("text_id", "part_id", "m_code", F.explode("c").alias("c_code")))
     return pairs.groupBy("m_code", "c_code").agg(

@@ -7,14 +7,25 @@ marker; readers take the newest such generation.  A job that dies while
 writing leaves an uncommitted folder that is never read, so a rerun starts from
 the last good state.  Generations superseded within one run are removed by that
 run; earlier ones are left to the table's retention policy.
+
+A generation can be bucketed by a key (``gen-000000007-b64`` holds 64 buckets):
+its files are hash-partitioned on the key exactly as Spark partitions a
+shuffle, so a later join or aggregate on that key reads it without shuffling it.
+The bucket count is part of the folder name, so a reader never assumes a
+different one.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 PREFIX = "gen-"
+_NAME = re.compile(r"^gen-(\d{9})(?:-b(\d+))?$")
 _made_here: dict[str, list[str]] = {}
 
 
@@ -24,52 +35,90 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_generations(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """``(number, path)`` of every committed generation, oldest first."""
+def _listing(spark: SparkSession, root: str) -> list[tuple[int, int | None, str, bool]]:
+    """``(number, buckets, path, committed)`` for every generation folder under ``root``."""
     jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(name[len(PREFIX):]), status.getPath().toString()))
+        m = _NAME.match(status.getPath().getName())
+        if status.isDirectory() and m:
+            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            buckets = int(m.group(2)) if m.group(2) else None
+            found.append((int(m.group(1)), buckets, status.getPath().toString(), committed))
     return sorted(found)
 
 
-def _all_generation_numbers(spark: SparkSession, root: str) -> list[int]:
-    _, path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-            out.append(int(name[len(PREFIX):]))
-    return out
+def committed_generations(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(number, path)`` of every committed generation, oldest first."""
+    return [(n, p) for n, _, p, ok in _listing(spark, root) if ok]
+
+
+def current_generation(spark: SparkSession, root: str) -> tuple[str, int | None] | None:
+    """``(path, buckets)`` of the newest committed generation, or None."""
+    done = [(p, b) for _, b, p, ok in _listing(spark, root) if ok]
+    return done[-1] if done else None
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
-    gens = committed_generations(spark, root)
-    return gens[-1][1] if gens else None
+    cur = current_generation(spark, root)
+    return cur[0] if cur else None
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The newest committed generation, or None when the table has none yet."""
+    """The newest committed generation as plain Parquet, or None when there is none yet."""
     path = current_path(spark, root)
     return spark.read.schema(schema).parquet(path) if path else None
 
 
-def write_generation(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next generation of ``root`` and return it, read back."""
+def _table_name(path: str) -> str:
+    return "tessera_gen_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, key: str,
+                  buckets: int) -> tuple[DataFrame, str]:
+    """Read a bucketed generation so Spark knows its partitioning on ``key``.
+
+    Registers the folder as an external table in the session catalog (the
+    catalog is where Spark keeps a bucket layout); returns the frame and the
+    table name, to drop once the frame has been consumed.
+    """
+    name = _table_name(path)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
+              f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return spark.table(name), name
+
+
+def write_generation(df: DataFrame, root: str, bucket_by: str | None = None,
+                     buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as the next generation of ``root`` and return it, read back.
+
+    With ``bucket_by``, the generation is written in ``buckets`` buckets on that
+    column; pass a frame already hash-partitioned on it into ``buckets``
+    partitions and every task writes a single bucket file.
+    """
     spark = df.sparkSession
-    numbers = _all_generation_numbers(spark, root)
-    target = f"{root.rstrip('/')}/{PREFIX}{(max(numbers) + 1 if numbers else 1):09d}"
-    df.write.mode("errorifexists").parquet(target)
+    numbers = [n for n, _, _, _ in _listing(spark, root)]
+    number = max(numbers) + 1 if numbers else 1
+    suffix = f"-b{buckets}" if bucket_by else ""
+    target = f"{root.rstrip('/')}/{PREFIX}{number:09d}{suffix}"
+    if bucket_by:
+        name = "tessera_write_" + uuid.uuid4().hex
+        (df.write.format("parquet").bucketBy(buckets, bucket_by)
+           .option("path", target).mode("errorifexists").saveAsTable(name))
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    else:
+        df.write.mode("errorifexists").parquet(target)
     made = _made_here.setdefault(root, [])
     jvm, _, fs = _fs(spark, root)
     for old in made:
+        spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
         fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
     made[:] = [target]
     return spark.read.schema(df.schema).parquet(target)
