@@ -41,7 +41,8 @@ def normalized_answer(col: str = "answer"):
     return normalize_choice(col, ANSWERS)
 
 
-def answer_band_counts(responses: DataFrame, bands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def answer_band_counts(responses: DataFrame, bands: DataFrame, by: Sequence[str] = (),
+                       weighted: bool = False) -> DataFrame:
     """``by..., answer, age_band, ord, rows`` over current responses.
 
     The band list is joined after aggregating on the trimmed band text, so the join
@@ -49,14 +50,18 @@ def answer_band_counts(responses: DataFrame, bands: DataFrame, by: Sequence[str]
     list (NULL, blank, placeholder, typo) becomes NULL with ord NULL.
     """
     by = list(by)
-    cur = current_responses(responses, [*by, "answer", "age_band"])
+    cur = current_responses(responses, [*by, "answer", "age_band", *(["weight"] if weighted else [])])
+    sums = [F.count(F.lit(1)).alias("rows")]
+    if weighted:
+        sums.append(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"))
     typed = (cur.groupBy(*by, normalized_answer().alias("answer"),
                          trim_blanks("age_band").alias("_typed"))
-                .agg(F.count(F.lit(1)).alias("rows")))
+                .agg(*sums))
     known = bands.select(F.col("age_band").alias("_band"), F.col("ord"))
     resolved = typed.join(known, typed["_typed"] == known["_band"], "left")
+    totals = [F.sum("rows").alias("rows")] + ([F.sum("weight").alias("weight")] if weighted else [])
     return (resolved.groupBy(*by, "answer", F.col("_band").alias("age_band"), "ord")
-                    .agg(F.sum("rows").alias("rows")))
+                    .agg(*totals))
 
 
 def answer_share_of(responses: DataFrame) -> DataFrame:
@@ -155,6 +160,21 @@ def breakdown_report_of(responses: DataFrame, bands: DataFrame, focus: str = FOC
                            "band_lo", "band_hi", "stack_index", "label", "parent_label")
 
 
+def weighted_breakdown_of(responses: DataFrame, bands: DataFrame, focus: str = FOCUS_ANSWER) -> DataFrame:
+    """The breakdown report with survey weights in place of row counts.
+
+    ``weight`` is the sum of non-NULL weights of current ``focus`` responses in
+    the band; shares are NULL when the weights they divide by are all zero.
+    """
+    counts = answer_band_counts(responses, bands, weighted=True).drop("rows")
+    split = drilldown_share(counts, ["answer"], ["age_band", "ord"], focus=focus,
+                            weight="weight", measure="weight")
+    stacked = cumulative_bands(split, "answer", [F.col("ord").asc_nulls_last()])
+    labelled = percent_labels(stacked, {"label": ("share", 0), "parent_label": ("parent_share", 1)})
+    return labelled.select("age_band", "ord", "weight", "share", "parent_share",
+                           "band_lo", "band_hi", "stack_index", "label", "parent_label")
+
+
 # -- (spark, data_dir) entry points --------------------------------------------------
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +225,10 @@ def support_by_band_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     return support_by_band_per_poll_of(_responses(spark, data_dir), _bands(spark, data_dir))
 
 
+def weighted_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weighted_breakdown_of(_responses(spark, data_dir), _bands(spark, data_dir))
+
+
 def breakdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the Support breakdown and write it as the report table."""
     report = breakdown_report_of(_responses(spark, data_dir), _bands(spark, data_dir))
@@ -372,3 +396,23 @@ RESPONSE_UPSERT_SQL = """
 SELECT * FROM poll_responses
 QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY submitted_at DESC) = 1
 """
+
+WEIGHTED_BREAKDOWN_SQL = _CURRENT_SQL + """
+, split AS (
+  SELECT band AS age_band, band_ord AS ord, coalesce(sum(weight), 0.0) AS weight,
+         coalesce(sum(weight), 0.0) / nullif(sum(coalesce(sum(weight), 0.0)) OVER (), 0.0) AS share,
+         sum(coalesce(sum(weight), 0.0)) OVER ()
+           / nullif((SELECT coalesce(sum(weight), 0.0) FROM cur), 0.0) AS parent_share
+  FROM banded WHERE ans = 'Support' GROUP BY band, band_ord
+), stacked AS (
+  SELECT *,
+    coalesce(sum(share) OVER (ORDER BY ord NULLS LAST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS band_lo,
+    (count(*) OVER () - row_number() OVER (ORDER BY ord NULLS LAST))::BIGINT AS stack_index
+  FROM split
+)
+SELECT age_band, ord, weight, share, parent_share, band_lo, band_lo + share AS band_hi,
+       stack_index, printf('%.0f', share * 100) || '%' AS label,
+       printf('%.1f', parent_share * 100) || '%' AS parent_label
+FROM stacked
+"""

@@ -61,7 +61,8 @@ def normalized_codes(quotes: DataFrame, countries: DataFrame, processes: DataFra
                 .drop("_country", "_process"))
 
 
-def validated_rows_of(quotes: DataFrame, countries: DataFrame, processes: DataFrame) -> DataFrame:
+def validated_rows_of(quotes: DataFrame, countries: DataFrame, processes: DataFrame,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """``row_id, part_id, country, process, unit_cost, lead_time_days, reason``.
 
     Checks in order: part number present, country listed, process listed, unit
@@ -84,7 +85,7 @@ def validated_rows_of(quotes: DataFrame, countries: DataFrame, processes: DataFr
         F.when(ok, F.col("process_code")).alias("process"),
         F.when(ok, F.regexp_replace(cost_text, ",", "").cast("double")).alias("unit_cost"),
         F.when(ok & lead.rlike("^[0-9]+$"), lead.try_cast("int")).alias("lead_time_days"),
-        "reason")
+        "reason", *keep)
 
 
 def country_process_share_of(quotes: DataFrame, countries: DataFrame, processes: DataFrame) -> DataFrame:
@@ -96,6 +97,20 @@ def country_process_share_of(quotes: DataFrame, countries: DataFrame, processes:
         "country", "process", "rows", "share", "parent_share")
 
 
+def cost_summary_of(quotes: DataFrame, countries: DataFrame, processes: DataFrame) -> DataFrame:
+    """``country, process, currency, quotes, min_cost, avg_cost, max_cost`` over accepted rows.
+
+    Costs are only comparable within a currency, so the currency (trimmed,
+    upper-cased; NULL when missing or a placeholder) is part of the key.
+    """
+    currency = F.upper(trim_blanks("currency"))
+    typed = quotes.withColumn("currency", F.when(currency != F.lit(""), currency))
+    accepted = validated_rows_of(typed, countries, processes, keep=("currency",)).where(F.col("reason").isNull())
+    return accepted.groupBy("country", "process", "currency").agg(
+        F.count(F.lit(1)).alias("quotes"), F.min("unit_cost").alias("min_cost"),
+        F.avg("unit_cost").alias("avg_cost"), F.max("unit_cost").alias("max_cost"))
+
+
 # -- (spark, data_dir) entry points --------------------------------------------------
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +156,10 @@ def validate_quotes(spark, data_dir):
                             "lead_time_days", "reason"))
 
 
+def cost_summary(spark, data_dir):
+    return cost_summary_of(_quotes(spark, data_dir), *_lists(spark, data_dir))
+
+
 def country_process_share(spark, data_dir):
     return country_process_share_of(_quotes(spark, data_dir), *_lists(spark, data_dir))
 
@@ -215,3 +234,11 @@ SELECT country_code AS country, process_code AS process, count(*)::BIGINT AS row
 FROM n WHERE country_code IS NOT NULL AND process_code IS NOT NULL
 GROUP BY country_code, process_code
 """
+
+COST_SUMMARY_SQL = VALIDATE_QUOTES_SQL.replace(
+    "  reason\nFROM r\n",
+    "  reason, CASE WHEN upper(trim(currency, ' ' || chr(9) || chr(160))) <> '' "
+    "THEN upper(trim(currency, ' ' || chr(9) || chr(160))) END AS currency\nFROM r\n")
+COST_SUMMARY_SQL = ("SELECT country, process, currency, count(*)::BIGINT AS quotes, min(unit_cost) AS min_cost, "
+                    "avg(unit_cost) AS avg_cost, max(unit_cost) AS max_cost FROM ("
+                    + COST_SUMMARY_SQL + ") WHERE reason IS NULL GROUP BY country, process, currency")

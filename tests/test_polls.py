@@ -17,6 +17,7 @@ CASES = [
     (polls.daily_answer_share, polls.DAILY_ANSWER_SHARE_SQL),
     (polls.support_by_band_per_poll, polls.SUPPORT_BY_BAND_PER_POLL_SQL),
     (polls.breakdown_report, polls.BREAKDOWN_REPORT_SQL),
+    (polls.weighted_breakdown, polls.WEIGHTED_BREAKDOWN_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (quotes.placeholder_cells, quotes.PLACEHOLDER_CELLS_SQL),
     (quotes.remark_codes, quotes.REMARK_CODES_SQL),
     (quotes.country_process_share, quotes.COUNTRY_PROCESS_SHARE_SQL),
+    (quotes.cost_summary, quotes.COST_SUMMARY_SQL),
 ]
 
 
