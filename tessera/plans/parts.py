@@ -193,10 +193,16 @@ def load_part_texts(texts: DataFrame, target: str) -> DataFrame:
     incoming = flattened_records_of(texts)
     try:
         existing = spark.read.schema(incoming.schema).parquet(target)
-        fresh = incoming.join(existing.select("load_date", "text_id"),
-                              on=["load_date", "text_id"], how="left_anti")
     except AnalysisException:
+        existing = None
+    if existing is None:
         fresh = incoming
+    else:
+        # The load dates of the input (a calendar's worth at most) become a
+        # partition filter: only those dates of the table are read.
+        dates = [r[0] for r in texts.select(F.to_date("loaded_at")).distinct().collect()]
+        seen = existing.where(F.col("load_date").isin(dates)).select("load_date", "text_id")
+        fresh = incoming.join(seen, on=["load_date", "text_id"], how="left_anti")
     # Rebalance on the partition column: each date's rows go to few tasks (few
     # files per date) while adaptive execution splits a date that is too large.
     fresh = fresh.select(*incoming.columns).hint("rebalance", "load_date")
