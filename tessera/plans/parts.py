@@ -28,7 +28,6 @@ from tessera.functions.cleaning import BLANKS_AND_NEWLINES, blank_placeholder, t
 from tessera.functions.patterns import DENSE_PRESETS, PRESETS, contains_match, matches
 from tessera.operators.extract import extract_matches, extract_presets
 from tessera.operators.shares import category_share
-from tessera.sources.schemas import PART_TEXTS
 from tessera.sources.tables import read_table, table_path, write_table
 
 # Relative standard error of the distinct-count sketches (HyperLogLog++).  At 1%
