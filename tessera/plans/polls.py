@@ -43,7 +43,9 @@ def normalized_answer(col: str = "answer"):
 
 def answer_band_counts(responses: DataFrame, bands: DataFrame, by: Sequence[str] = (),
                        weighted: bool = False) -> DataFrame:
-    """``by..., answer, age_band, ord, rows`` over current responses.
+    """``by..., answer, age_band, ord, rows[, weight]`` over current responses.
+
+    ``weight`` (with ``weighted=True``) sums the non-NULL survey weights.
 
     The band list is joined after aggregating on the trimmed band text, so the join
     sees one row per distinct typed band, not one per response.  A band not in the
