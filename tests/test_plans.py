@@ -43,3 +43,34 @@ def test_current_responses_shuffle_once(spark, small_dir):
 def test_quantiles_and_sketches_are_partial(spark, small_dir):
     assert "partial_percentile_approx" in _plan(costs.cost_quantiles(spark, small_dir))
     assert "partial_approx_count_distinct" in _plan(polls.distinct_respondents(spark, small_dir))
+
+
+def test_row_wise_operators_do_not_shuffle(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.cells import replace_cells
+    from tessera.operators.grid import round_measures, with_uniform
+    from tessera.operators.shares import percent_labels
+    from tessera.sources.tables import read_table
+
+    quotes_df = read_table(spark, sf_dir, "quote_sheet")
+    readings = read_table(spark, sf_dir, "cost_series")
+    frames = [
+        replace_cells(quotes_df),
+        with_uniform(readings, ["country", "process", "seq"], 0.5, 6, seed=42),
+        round_measures(readings, ["value"]),
+        percent_labels(readings.withColumn("f", F.col("value") / 8), {"label": ("f", 1)}),
+    ]
+    for df in frames:
+        assert "Exchange" not in _plan(df)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    from tessera.sources.tables import read_table
+
+    responses = read_table(spark, sf_dir, "poll_responses")
+    bands = read_table(spark, sf_dir, "band_order")
+    one = polls.answer_band_stack_of(responses.coalesce(1), bands).collect()
+    many = polls.answer_band_stack_of(responses.repartition(7), bands).collect()
+    key = lambda r: (r.answer or "", r.age_band or "")
+    assert sorted(one, key=key) == sorted(many, key=key)
