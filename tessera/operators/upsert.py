@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from tessera.operators.latest import latest_per_key
 from tessera.sources.snapshots import current_generation, read_bucketed, write_generation
 
-# Buckets of an upserted table.  Fixed when the table is first written (the
-# count is recorded with each generation); size it so one bucket of the full
-# table fits a task comfortably (for example total size / 512 MB).
-DEFAULT_BUCKETS = 64
-
-
 def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Merge ``updates`` into the table at ``root``; a row wins only if its ``order`` is later.
 
     Rows tied on ``(key, order)`` must be identical, which makes the merge
@@ -27,23 +21,28 @@ def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
     into the table's buckets; the table itself is stored bucketed on ``key``, so
     the full outer join reads it bucket by bucket without shuffling it, and the
     merged rows are written back bucket for bucket as the next generation.
-    Returns the new table.
+
+    ``buckets``: the table keeps the count it was created with; a new table
+    takes the session's ``spark.sql.shuffle.partitions``.  Passing a different
+    count re-buckets the table once (one full shuffle), for a table that has
+    outgrown its buckets.  Returns the new table.
     """
     spark = updates.sparkSession
     cols = updates.columns
     current = current_generation(spark, root)
-    if current is not None and current[1] is not None:
-        buckets = current[1]
+    stored_buckets = current[1] if current else None
+    if buckets is None:
+        buckets = stored_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     incoming = latest_per_key(updates, key, order).repartition(buckets, key)
     registered = None
     if current is None:
         merged = incoming.select(*cols)
     else:
-        path, stored_buckets = current
-        if stored_buckets is None:
-            existing = spark.read.schema(updates.schema).parquet(path).repartition(buckets, key)
-        else:
+        path = current[0]
+        if stored_buckets == buckets:
             existing, registered = read_bucketed(spark, path, updates.schema, key, buckets)
+        else:
+            existing = spark.read.schema(updates.schema).parquet(path).repartition(buckets, key)
         old = existing.select(*cols, F.lit(True).alias("_stored"))
         new = incoming.select(*cols, F.lit(True).alias("_arrived"))
         joined = old.alias("o").join(new.alias("n"), on=key, how="full_outer")

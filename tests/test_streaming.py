@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.upsert import upsert_latest
 from tessera.plans import parts, polls, quotes
 from tessera.sources.schemas import POLL_RESPONSES
-from tessera.sources.snapshots import committed_generations, read_current
+from tessera.sources.snapshots import committed_generations, current_generation, read_current
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 
@@ -50,6 +50,10 @@ def test_upsert_order_and_split_independent(spark, scratch, sf_dir):
     again = upsert_latest(responses, forward, "response_id", "submitted_at")
     assert assert_matches_sql(again, con, polls.RESPONSE_UPSERT_SQL) > 0
     assert len(committed_generations(spark, forward)) == 1
+    # Re-bucketing keeps the content and records the new bucket count.
+    rebucketed = upsert_latest(pieces[0], forward, "response_id", "submitted_at", buckets=5)
+    assert assert_matches_sql(rebucketed, con, polls.RESPONSE_UPSERT_SQL) > 0
+    assert current_generation(spark, forward)[1] == 5
 
 
 def test_uncommitted_generation_is_ignored(spark, scratch, sf_dir):
