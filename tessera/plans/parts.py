@@ -30,9 +30,10 @@ from tessera.operators.extract import extract_matches, extract_presets
 from tessera.operators.shares import category_share
 from tessera.sources.tables import read_table, table_path, write_table
 
-# Relative standard error of the distinct-count sketches (HyperLogLog++).  At 1%
-# an estimate is within 5% of the truth far more often than 95% of the time.
-SKETCH_RSD = 0.01
+# Relative standard error asked of the distinct-count sketch (HyperLogLog++).
+# 0.02 gives 4096 registers, a standard error near 1.6%, so an estimate is within
+# 5% of the truth in well over 99% of runs, at a fixed few kilobytes per task.
+SKETCH_RSD = 0.02
 TOP_CODES = 20
 
 

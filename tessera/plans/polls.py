@@ -375,8 +375,9 @@ def response_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                            table_path(spark, "poll_response_upsert", data_dir, "current"))
 
 
-# Relative standard error of the distinct-respondent sketch (HyperLogLog++).
-RESPONDENT_RSD = 0.01
+# Relative standard error asked of the distinct-respondent sketch (HyperLogLog++):
+# 4096 registers, about 1.6% standard error, so within 5% for well over 99% of polls.
+RESPONDENT_RSD = 0.02
 
 
 def distinct_respondents_of(responses: DataFrame, rsd: float = RESPONDENT_RSD) -> DataFrame:

@@ -63,3 +63,17 @@ def test_current_response_is_latest_submission(spark):
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POLL_RESPONSES.fields])
     got = {r.answer: (r.rows, r.share) for r in polls.answer_share_of(df).collect()}
     assert got == {"Oppose": (1, 0.5), None: (1, 0.5)}
+
+
+def test_distinct_respondents_within_five_percent(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tessera.sources.tables import read_table
+    responses = read_table(spark, sf_dir, "poll_responses")
+    est = {r.poll_id: (r.rows, r.respondents) for r in polls.distinct_respondents_of(responses).collect()}
+    exact = {r.poll_id: (r.rows, r.n) for r in responses.groupBy("poll_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("respondent_id").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    within = sum(abs(est[p][1] - exact[p][1]) <= 0.05 * exact[p][1] for p in exact)
+    assert all(est[p][0] == exact[p][0] for p in exact)
+    assert within >= 0.95 * len(exact)
