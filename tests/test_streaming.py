@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
 from helpers import assert_matches_sql, duck
 from pyspark.sql import functions as F
 
+import conftest
+
 from tessera.operators.upsert import upsert_latest
 from tessera.plans import parts, polls, quotes
 from tessera.sources.schemas import POLL_RESPONSES
@@ -64,7 +67,9 @@ def test_uncommitted_generation_is_ignored(spark, scratch, sf_dir):
     assert read_current(spark, root, POLL_RESPONSES).count() == 10
 
 
-def test_stream_code_extraction_with_replays_and_restart(spark, scratch, sf_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_code_extraction_with_replays_and_restart(spark, scratch, scale):
+    sf_dir = conftest.data_dir(scale)
     texts = read_table(spark, sf_dir, "part_texts")
     src = scratch + "/src"
     _split(texts, src + "/a", 3)
@@ -91,7 +96,9 @@ def test_stream_quote_cleanup_restart(spark, scratch, sf_dir):
     assert assert_matches_sql(out, duck(sf_dir), quotes.CLEAN_QUOTE_SHEET_SQL) == sheet.count()
 
 
-def test_stream_upsert_and_shares_any_order(spark, scratch, sf_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_upsert_and_shares_any_order(spark, scratch, scale):
+    sf_dir = conftest.data_dir(scale)
     responses = read_table(spark, sf_dir, "poll_responses")
     src = _split(responses, scratch + "/src", 4)
     current, result, ck = scratch + "/cur", scratch + "/res", scratch + "/ck"
