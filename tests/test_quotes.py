@@ -39,6 +39,7 @@ def _sheet(spark, rows):
 
 
 def test_validation_reasons(spark, sf_dir):
+    # Made-up quote rows covering each rejection reason.
     rows = [
         ("PN-1", "S1", " at ", "cnc turn", "USD 1,234.50", "USD", " 12 ", None),
         (PLACEHOLDER, "S1", "AT", "FORGE", "10", "USD", "1", None),
