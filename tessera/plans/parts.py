@@ -182,6 +182,17 @@ def flattened_records_of(texts: DataFrame) -> DataFrame:
     return flat.distinct()
 
 
+# Columns of the loaded part text table; ``load_date`` is its partition column.
+LOADED_TEXTS_SCHEMA = ("text_id bigint, part_id bigint, source string, text string, "
+                       "written_at timestamp_ntz, loaded_at timestamp_ntz, origin_file string, "
+                       "origin_sheet string, origin_line int, load_date date")
+
+
+def read_loaded_texts(spark: SparkSession, target: str) -> DataFrame:
+    """The loaded part text table at ``target``."""
+    return spark.read.schema(LOADED_TEXTS_SCHEMA).parquet(target)
+
+
 def load_part_texts(texts: DataFrame, target: str) -> DataFrame:
     """Append the records not yet in ``target`` (partitioned by load date); return the table.
 
@@ -192,7 +203,7 @@ def load_part_texts(texts: DataFrame, target: str) -> DataFrame:
     spark = texts.sparkSession
     incoming = flattened_records_of(texts)
     try:
-        existing = spark.read.schema(incoming.schema).parquet(target)
+        existing = read_loaded_texts(spark, target)
     except AnalysisException:
         existing = None
     if existing is None:
@@ -207,7 +218,7 @@ def load_part_texts(texts: DataFrame, target: str) -> DataFrame:
     # files per date) while adaptive execution splits a date that is too large.
     fresh = fresh.select(*incoming.columns).hint("rebalance", "load_date")
     fresh.write.mode("append").partitionBy("load_date").parquet(target)
-    return spark.read.schema(incoming.schema).parquet(target)
+    return read_loaded_texts(spark, target)
 
 
 # -- (spark, data_dir) entry points --------------------------------------------------

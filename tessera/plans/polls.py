@@ -135,6 +135,22 @@ def daily_answer_share_of(responses: DataFrame) -> DataFrame:
     return drilldown_share(per, "day", "answer").select("day", "answer", "rows", "share")
 
 
+def weekly_answer_trend_of(responses: DataFrame) -> DataFrame:
+    """``poll_id, week_start, answer, rows, responses, share``: answer shares per poll and week.
+
+    ``week_start`` is the Monday of the submission's calendar week; ``responses``
+    counts the poll's current responses in that week and ``share`` is
+    ``rows / responses``, so a poll's line over time is read week by week.
+    The window that totals a poll-week runs over the aggregated rows (at most
+    four answers per poll and week), never over the responses themselves.
+    """
+    cur = current_responses(responses, ["poll_id", "answer"])
+    per = cur.select("poll_id", F.trunc(F.to_date("submitted_at"), "week").alias("week_start"),
+                     normalized_answer().alias("answer"))
+    return (drilldown_share(per, ["poll_id", "week_start"], "answer", parent_measure="responses")
+            .select("poll_id", "week_start", "answer", "rows", "responses", "share"))
+
+
 def support_by_band_per_poll_of(responses: DataFrame, bands: DataFrame) -> DataFrame:
     """``poll_id, age_band, rows, share, parent_share`` for Support answers in each poll.
 
@@ -227,6 +243,10 @@ def support_by_band_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     return support_by_band_per_poll_of(_responses(spark, data_dir), _bands(spark, data_dir))
 
 
+def weekly_answer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_answer_trend_of(_responses(spark, data_dir))
+
+
 def weighted_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_breakdown_of(_responses(spark, data_dir), _bands(spark, data_dir))
 
@@ -330,6 +350,18 @@ SELECT CAST(submitted_at AS DATE) AS day, ans AS answer, count(*)::BIGINT AS row
 FROM norm GROUP BY CAST(submitted_at AS DATE), ans
 """
 
+WEEKLY_ANSWER_TREND_SQL = _CURRENT_SQL + """
+, weekly AS (
+  SELECT poll_id, CAST(date_trunc('week', submitted_at) AS DATE) AS week_start, ans AS answer,
+         count(*)::BIGINT AS rows
+  FROM norm GROUP BY poll_id, CAST(date_trunc('week', submitted_at) AS DATE), ans
+)
+SELECT poll_id, week_start, answer, rows,
+       (sum(rows) OVER (PARTITION BY poll_id, week_start))::BIGINT AS responses,
+       rows / sum(rows) OVER (PARTITION BY poll_id, week_start) AS share
+FROM weekly
+"""
+
 SUPPORT_BY_BAND_PER_POLL_SQL = _CURRENT_SQL + """
 , per_poll AS (SELECT poll_id, count(*) AS n FROM cur GROUP BY poll_id)
 SELECT b.poll_id, b.band AS age_band, count(*)::BIGINT AS rows,

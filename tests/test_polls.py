@@ -18,6 +18,7 @@ CASES = [
     (polls.support_by_band_per_poll, polls.SUPPORT_BY_BAND_PER_POLL_SQL),
     (polls.breakdown_report, polls.BREAKDOWN_REPORT_SQL),
     (polls.weighted_breakdown, polls.WEIGHTED_BREAKDOWN_SQL),
+    (polls.weekly_answer_trend, polls.WEEKLY_ANSWER_TREND_SQL),
 ]
 
 
@@ -37,6 +38,39 @@ def test_shares_sum_to_one(spark, sf_dir):
     assert all(abs(r[1] - 1.0) < 1e-12 for r in per)
 
 
+def test_weekly_shares_sum_to_one_and_weeks_start_monday(spark, sf_dir):
+    from pyspark.sql import functions as F
+    df = polls.weekly_answer_trend(spark, sf_dir)
+    per = df.groupBy("poll_id", "week_start").agg(
+        F.sum("share").alias("s"), F.sum("rows").alias("n"), F.max("responses").alias("r")).collect()
+    assert per and all(abs(r.s - 1.0) < 1e-12 and r.n == r.r for r in per)
+    assert all(r.week_start.weekday() == 0 for r in per)
+
+
+def test_weekly_trend_on_built_rows(spark):
+    # Made-up responses: a Sunday and the following Monday fall in different weeks;
+    # a resubmission moves response 1 from the first week's Support to Oppose.
+    rows = [(1, 7, None, "Support", None, 1.0, "web", "2026-03-01 23:59:59", "2026-03-02 00:00:00"),
+            (1, 7, None, "Support", None, 1.0, "web", "2026-03-01 23:59:59", "2026-03-02 00:00:00"),
+            (1, 7, None, "OPPOSE", None, 1.0, "web", "2026-03-02 00:00:00", "2026-03-02 00:01:00"),
+            (2, 7, None, "support", None, 1.0, "web", "2026-02-23 00:00:00", "2026-02-23 00:01:00"),
+            (3, 7, None, None, None, 1.0, "app", "2026-03-08 12:00:00", "2026-03-08 12:01:00"),
+            (4, 8, None, "Unsure", None, 1.0, "app", "2026-03-03 12:00:00", "2026-04-08 12:01:00")]
+    from pyspark.sql import functions as F
+
+    from tessera.sources.schemas import POLL_RESPONSES
+    df = spark.createDataFrame(rows, "response_id long, poll_id long, respondent_id long, answer string, "
+                               "age_band string, weight double, channel string, submitted_at string, received_at string")
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POLL_RESPONSES.fields])
+    got = sorted([(r.poll_id, str(r.week_start), r.answer, r.rows, r.responses, r.share)
+                  for r in polls.weekly_answer_trend_of(df).collect()], key=str)
+    assert got == sorted([
+        (7, "2026-02-23", "Support", 1, 1, 1.0),
+        (7, "2026-03-02", "Oppose", 1, 2, 0.5),
+        (7, "2026-03-02", None, 1, 2, 0.5),
+        (8, "2026-03-02", "Unsure", 1, 1, 1.0)], key=str)
+
+
 def test_bands_tile_unit_interval(spark, sf_dir):
     rows = polls.answer_band_stack(spark, sf_dir).collect()
     by_answer = {}

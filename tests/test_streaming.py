@@ -82,6 +82,22 @@ def test_stream_code_extraction_with_replays_and_restart(spark, scratch, scale):
     assert assert_matches_sql(got, duck(sf_dir), parts.ALL_PRESET_TOKENS_SQL) > 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_part_text_load_with_replays_and_restart(spark, scratch, scale):
+    sf_dir = conftest.data_dir(scale)
+    texts = read_table(spark, sf_dir, "part_texts")
+    src = scratch + "/src"
+    _split(texts, src + "/a", 3, order="loaded_at")
+    target, ck = scratch + "/table", scratch + "/ck"
+    jobs.stream_part_text_load(spark, src + "/*", target, ck, max_files_per_trigger=1)
+    # A later delivery repeats records that were already loaded.
+    _split(texts.orderBy("text_id").limit(300), src + "/b", 2)
+    jobs.stream_part_text_load(spark, src + "/*", target, ck, max_files_per_trigger=1)
+    got = parts.read_loaded_texts(spark, target)
+    assert assert_matches_sql(got, duck(sf_dir), parts.PART_TEXT_LOAD_SQL) > 0
+    assert got.count() == texts.select("text_id").distinct().count()
+
+
 def test_stream_quote_cleanup_restart(spark, scratch, sf_dir):
     sheet = read_table(spark, sf_dir, "quote_sheet")
     src = scratch + "/src"
