@@ -14,7 +14,11 @@ The package is organised the way a Spark job is read:
                           tables, each a function of ``(spark, data_dir)``.
 * ``tessera.streaming`` - Structured Streaming versions of the load and report jobs.
 
-Everything runs as built-in Spark expressions; no row passes through Python.
+Everything runs as built-in Spark expressions, with one exception: the streamed
+daily counts drop resent copies inside each task with an Arrow-batched
+``mapInArrow`` step before their keyed de-duplication (see
+``tessera.operators.copies``), because a streaming ``dropDuplicates`` has no
+map-side combine of its own.
 """
 
 __version__ = "0.1.0"

@@ -132,3 +132,41 @@ def test_stream_daily_counts_in_arrival_order(spark, scratch, sf_dir):
     jobs.stream_daily_counts(spark, src, result, ck, max_files_per_trigger=1)
     table = read_current(spark, result, spark.createDataFrame([], jobs.WINDOW_COUNTS_SCHEMA).schema)
     assert assert_matches_sql(table, duck(sf_dir), jobs.DAILY_ANSWER_COUNTS_SQL) > 0
+
+
+def _hot_copy_responses(spark, sf_dir):
+    """The sf0.01 responses plus enough resent copies of one row to make it half the input."""
+    responses = read_table(spark, sf_dir, "poll_responses")
+    n = responses.count()
+    hot = responses.orderBy("response_id", "submitted_at").limit(1)
+    return responses.unionByName(hot.crossJoin(spark.range(n).select()))
+
+
+def test_local_copy_drop_keeps_keys_and_shrinks_hot_group(spark, sf_dir):
+    from tessera.operators.copies import drop_local_copies
+    rows = _hot_copy_responses(spark, sf_dir).repartition(4).select("response_id", "submitted_at", "answer")
+    combined = drop_local_copies(rows, ["response_id", "submitted_at"])
+    keys = ["response_id", "submitted_at"]
+    assert combined.select(*keys).distinct().exceptAll(rows.select(*keys).distinct()).count() == 0
+    assert rows.select(*keys).distinct().exceptAll(combined.select(*keys).distinct()).count() == 0
+    biggest = combined.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    batches = rows.count() // int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) + 8
+    assert biggest <= batches
+
+
+def test_stream_daily_counts_with_hot_copy_group(spark, scratch, sf_dir):
+    # Files arrive in received_at order, so only rows the source marks late are late.
+    src = _split(_hot_copy_responses(spark, sf_dir), scratch + "/src", 3, order="received_at")
+    result, ck = scratch + "/res", scratch + "/ck"
+    query = jobs.daily_counts(read_stream_of(spark, src))
+    assert "MapInArrow" in query._jdf.queryExecution().logical().toString()
+    jobs.stream_daily_counts(spark, src, result, ck, max_files_per_trigger=1)
+    table = read_current(spark, result, spark.createDataFrame([], jobs.WINDOW_COUNTS_SCHEMA).schema)
+    con = duck(sf_dir)
+    con.execute(f"CREATE OR REPLACE VIEW poll_responses AS SELECT * FROM read_parquet('{src}/*.parquet')")
+    assert assert_matches_sql(table, con, jobs.DAILY_ANSWER_COUNTS_SQL) > 0
+
+
+def read_stream_of(spark, src):
+    from tessera.sources.tables import read_stream
+    return read_stream(spark, src, "poll_responses")
