@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from tessera.functions.cleaning import BLANKS_AND_NEWLINES, blank_placeholder, trim_blanks
 from tessera.functions.patterns import DENSE_PRESETS, PRESETS, contains_match, matches
 from tessera.operators.extract import extract_matches, extract_presets
-from tessera.operators.shares import category_share
+from tessera.operators.shares import category_share, drilldown_share
 from tessera.sources.tables import read_table, table_path, write_table
 
 # Relative standard error asked of the distinct-count sketch (HyperLogLog++).
@@ -35,6 +35,8 @@ from tessera.sources.tables import read_table, table_path, write_table
 # 5% of the truth in well over 99% of runs, at a fixed few kilobytes per task.
 SKETCH_RSD = 0.02
 TOP_CODES = 20
+# A record loaded more than this long after it was written counts as a late load.
+LATE_AFTER = "1 DAY"
 
 
 def unique_records(texts: DataFrame, cols: Sequence[str] = ("text_id", "part_id", "text")) -> DataFrame:
@@ -72,13 +74,35 @@ def all_preset_tokens_of(texts: DataFrame) -> DataFrame:
 
 def m_code_frequency_of(texts: DataFrame) -> DataFrame:
     """``token, occurrences, records, parts`` for every M code."""
-    tokens = unique_matches(texts, "m_codes")
+    return code_frequency_of(texts, "m_codes")
+
+
+def code_frequency_of(texts: DataFrame, preset: str) -> DataFrame:
+    """``token, occurrences, records, parts`` for every match of ``preset``."""
+    tokens = unique_matches(texts, preset)
     return tokens.groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("text_id").alias("records"),
         F.count_distinct("part_id").alias("parts"))
 
 
+def late_load_share_by_source_of(texts: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
+    """``source, arrival, records, share, parent_share``: on-time and late loads per source.
+
+    A record is ``late`` when it was loaded more than ``late_after`` (an
+    interval) after it was written, else ``on_time``.  ``share`` is relative to
+    the source's records, ``parent_share`` is the source's part of all records.
+    Each record counts once: copies share every column used here, so a
+    distinct over them (combined map-side) comes first.
+    """
+    records = texts.select("text_id", "source", "written_at", "loaded_at").distinct()
+    late = F.col("loaded_at") > F.col("written_at") + F.expr(f"INTERVAL {late_after}")
+    arrival = F.when(late, F.lit("late")).otherwise(F.lit("on_time"))
+    return (drilldown_share(records.select("source", arrival.alias("arrival")), "source", "arrival")
+            .select("source", "arrival", "rows", "share", "parent_share")
+            .withColumnRenamed("rows", "records"))
+
+
 def phone_numbers_per_part_of(texts: DataFrame) -> DataFrame:
     """``part_id, phone, records, first_written``: distinct phone numbers of each part."""
     phones = texts.select("text_id", "part_id", "written_at",
@@ -269,6 +293,14 @@ def m_code_frequency(spark, data_dir):
     return m_code_frequency_of(_texts(spark, data_dir))
 
 
+def c_code_frequency(spark, data_dir):
+    return code_frequency_of(_texts(spark, data_dir), "c_codes")
+
+
+def late_load_share_by_source(spark, data_dir):
+    return late_load_share_by_source_of(_texts(spark, data_dir))
+
+
 def phone_numbers_per_part(spark, data_dir):
     return phone_numbers_per_part_of(_texts(spark, data_dir))
 
@@ -351,6 +383,22 @@ SELECT token, count(*)::BIGINT AS occurrences, count(DISTINCT text_id)::BIGINT A
 FROM {_M_TOKENS} GROUP BY token
 """
 
+C_CODE_FREQUENCY_SQL = f"""
+SELECT token, count(*)::BIGINT AS occurrences, count(DISTINCT text_id)::BIGINT AS records,
+       count(DISTINCT part_id)::BIGINT AS parts
+FROM ({C_CODES_SQL}) GROUP BY token
+"""
+
+LATE_LOAD_SHARE_BY_SOURCE_SQL = """
+WITH r AS (SELECT DISTINCT text_id, source, written_at, loaded_at FROM part_texts),
+a AS (SELECT source, CASE WHEN loaded_at > written_at + INTERVAL 1 DAY THEN 'late' ELSE 'on_time' END AS arrival
+      FROM r)
+SELECT source, arrival, count(*)::BIGINT AS records,
+       count(*) / sum(count(*)) OVER (PARTITION BY source) AS share,
+       sum(count(*)) OVER (PARTITION BY source) / sum(count(*)) OVER () AS parent_share
+FROM a GROUP BY source, arrival
+"""
+
 PHONE_NUMBERS_PER_PART_SQL = """
 WITH p AS (SELECT text_id, part_id, written_at,
     UNNEST(regexp_extract_all(text, '""" + PRESETS["phone_numbers"] + """', 0)) AS phone

@@ -26,6 +26,8 @@ CASES = [
     (parts.digit_pair_histogram, parts.DIGIT_PAIR_HISTOGRAM_SQL),
     (parts.m_code_first_seen, parts.M_CODE_FIRST_SEEN_SQL),
     (parts.part_word_chunk_counts, parts.PART_WORD_CHUNK_COUNTS_SQL),
+    (parts.c_code_frequency, parts.C_CODE_FREQUENCY_SQL),
+    (parts.late_load_share_by_source, parts.LATE_LOAD_SHARE_BY_SOURCE_SQL),
 ]
 
 
@@ -139,6 +141,23 @@ def test_copies_count_once(spark):
     assert parts.preset_matches_of(df, "m_codes").count() == 3
 
 
+def test_late_loads_on_built_rows(spark):
+    # Made-up records: exactly one day after writing is still on time; copies count once.
+    rows = [(1, 5, "email", "x", "2026-05-01 08:00:00", "2026-05-02 08:00:00"),
+            (2, 5, "email", "x", "2026-05-01 08:00:00", "2026-05-02 08:00:01"),
+            (2, 5, "email", "x", "2026-05-01 08:00:00", "2026-05-02 08:00:01"),
+            (3, 6, "scan", None, "2026-05-01 08:00:00", "2026-05-01 09:00:00")]
+    df = spark.createDataFrame(rows, "text_id long, part_id long, source string, text string, "
+                                     "written_at string, loaded_at string")
+    df = df.select("text_id", "part_id", "source", "text", F.col("written_at").cast("timestamp_ntz").alias("written_at"),
+                   F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"))
+    got = sorted((r.source, r.arrival, r.records, r.share, r.parent_share)
+                 for r in parts.late_load_share_by_source_of(df).collect())
+    third = 1 / 3
+    assert got == [("email", "late", 1, 0.5, 2 * third), ("email", "on_time", 1, 0.5, 2 * third),
+                   ("scan", "on_time", 1, 1.0, third)]
+
+
 def test_approx_distinct_is_close(spark, sf_dir):
     texts = parts._texts(spark, sf_dir)
     est = parts.approx_distinct_m_codes_of(texts).collect()[0]

@@ -15,7 +15,8 @@ REPORTS = [
     costs.cost_quantiles, polls.answer_share, polls.answer_band_drilldown, polls.answer_band_stack,
     polls.answer_band_labels, polls.poll_weight_totals, polls.weighted_answer_share,
     polls.answer_share_by_poll, polls.answer_channel_drilldown, polls.daily_answer_share,
-    polls.support_by_band_per_poll, polls.distinct_respondents,
+    polls.support_by_band_per_poll, polls.distinct_respondents, polls.weekly_answer_trend,
+    parts.c_code_frequency, parts.late_load_share_by_source,
 ]
 
 
