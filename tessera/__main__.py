@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from tessera.session import build_session
 
@@ -22,9 +23,14 @@ def resolve(job: str):
     module, _, name = job.rpartition(".")
     if not module.startswith(("plans.", "streaming.")):
         raise SystemExit(f"unknown job {job!r}: expected plans.<module>.<function> or streaming.jobs.<function>")
-    fn = getattr(importlib.import_module(f"tessera.{module}"), name, None)
-    if not callable(fn):
-        raise SystemExit(f"unknown job {job!r}")
+    try:
+        fn = getattr(importlib.import_module(f"tessera.{module}"), name, None)
+    except ModuleNotFoundError:
+        fn = None
+    is_job = (inspect.isfunction(fn) and fn.__module__ == f"tessera.{module}"
+              and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"])
+    if not is_job:
+        raise SystemExit(f"unknown job {job!r}: not a (spark, data_dir) function of tessera.{module}")
     return fn
 
 

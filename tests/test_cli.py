@@ -13,7 +13,8 @@ def test_runner_writes_result(spark, sf_dir, scratch):
     assert assert_matches_sql(spark.read.parquet(out), duck(sf_dir), polls.ANSWER_SHARE_SQL) > 0
 
 
-@pytest.mark.parametrize("job", ["os.system", "plans.polls.nothing_here", "plans.polls.ANSWERS"])
+@pytest.mark.parametrize("job", ["os.system", "plans.polls.nothing_here", "plans.polls.ANSWERS",
+                                 "plans.polls.group_total", "plans.polls.answer_share_of", "plans.nowhere.job"])
 def test_runner_rejects_unknown_jobs(job):
     with pytest.raises(SystemExit):
         resolve(job)
