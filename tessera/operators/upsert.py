@@ -2,30 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tessera.operators.latest import latest_per_key
-from tessera.sources.snapshots import current_generation, read_bucketed, write_generation
+from tessera.sources.snapshots import (
+    append_to_generation, current_generation, generation_jobs, read_bucketed, write_generation)
+
+# An upserted table is compacted once the rows appended since it was last
+# written reach this fraction of it, or after this many appends; either way a
+# merge costs about its own batch size, amortised, and a bucket holds a bounded
+# number of files.
+MAX_APPENDED_FRACTION = 0.25
+MAX_APPENDS = 16
+
 
 def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None,
+                  max_appended_fraction: float = MAX_APPENDED_FRACTION,
+                  max_appends: int = MAX_APPENDS) -> DataFrame:
     """Merge ``updates`` into the table at ``root``; a row wins only if its ``order`` is later.
 
     Rows tied on ``(key, order)`` must be identical, which makes the merge
     commutative and idempotent: batches can arrive in any order, be split any
     way, or be merged twice after a restart, and the table ends the same.
 
-    Plan: the batch is reduced to its latest row per key (each task combines
-    its own rows first, so a key resent a million times stays cheap) and hashed
-    into the table's buckets; the table itself is stored bucketed on ``key``, so
-    the full outer join reads it bucket by bucket without shuffling it, and the
-    merged rows are written back bucket for bucket as the next generation.
+    Layout (merge on read): the table is a generation bucketed on ``key``.  A
+    merge reduces the batch to its latest row per key (each task combines its
+    own rows first, so a key resent a million times stays cheap), hashes it into
+    the table's buckets and appends it as more bucket files, without reading or
+    rewriting the stored rows.  Readers (:func:`read_latest`) take the latest
+    row per key bucket by bucket, with no shuffle.  Once the appended rows reach
+    ``max_appended_fraction`` of the table, or after ``max_appends`` appends, the
+    merge compacts: it writes the latest rows as the next generation, again
+    bucket by bucket with no shuffle.
 
     ``buckets``: the table keeps the count it was created with; a new table
     takes the session's ``spark.sql.shuffle.partitions``.  Passing a different
     count re-buckets the table once (one full shuffle), for a table that has
-    outgrown its buckets.  Returns the new table.
+    outgrown its buckets.  Returns the table's current rows.
     """
     spark = updates.sparkSession
     cols = updates.columns
@@ -33,28 +48,44 @@ def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
     stored_buckets = current[1] if current else None
     if buckets is None:
         buckets = stored_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = latest_per_key(updates, key, order).repartition(buckets, key)
-    registered = None
+    incoming = latest_per_key(updates, key, order).select(*cols)
     if current is None:
-        merged = incoming.select(*cols)
+        write_generation(incoming.repartition(buckets, key), root, bucket_by=key, buckets=buckets)
+    elif stored_buckets != buckets:
+        stored = spark.read.schema(updates.schema).parquet(current[0]).select(*cols)
+        merged = latest_per_key(stored.unionByName(incoming), key, order).select(*cols)
+        write_generation(merged.repartition(buckets, key), root, bucket_by=key, buckets=buckets)
     else:
-        path = current[0]
-        if stored_buckets == buckets:
-            existing, registered = read_bucketed(spark, path, updates.schema, key, buckets)
-        else:
-            existing = spark.read.schema(updates.schema).parquet(path).repartition(buckets, key)
-        old = existing.select(*cols, F.lit(True).alias("_stored"))
-        new = incoming.select(*cols, F.lit(True).alias("_arrived"))
-        joined = old.alias("o").join(new.alias("n"), on=key, how="full_outer")
-        take_new = F.coalesce(
-            F.col("o._stored").isNull()
-            | (F.col("n._arrived").isNotNull() & (F.col(f"n.`{order}`") > F.col(f"o.`{order}`"))),
-            F.lit(False))
-        merged = joined.select(*[
-            F.col(key) if c == key else
-            F.when(take_new, F.col(f"n.`{c}`")).otherwise(F.col(f"o.`{c}`")).alias(c)
-            for c in cols])
-    table = write_generation(merged, root, bucket_by=key, buckets=buckets)
-    if registered:
-        spark.sql(f"DROP TABLE IF EXISTS {registered}")
-    return table
+        append_to_generation(incoming.repartition(buckets, key), current[0], key, buckets)
+        jobs = generation_jobs(spark, current[0])
+        appended = sum(size for _, size in jobs[1:])
+        if len(jobs) - 1 >= max_appends or appended >= max_appended_fraction * jobs[0][1]:
+            compact(spark, root, updates.schema, key, order)
+    return read_latest(spark, root, updates.schema, key, order)
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: str,
+                order: str) -> DataFrame | None:
+    """The current rows of an upserted table (one per key), or None when there is none.
+
+    A generation written in one job holds one row per key and is read as is;
+    one with appended files is reduced to the latest row per key inside each
+    bucket, which needs no shuffle.
+    """
+    current = current_generation(spark, root)
+    if current is None:
+        return None
+    path, buckets = current
+    if buckets is None:
+        return spark.read.schema(schema).parquet(path)
+    table, _ = read_bucketed(spark, path, schema, key, buckets)
+    if len(generation_jobs(spark, path)) <= 1:
+        return table
+    return latest_per_key(table, key, order).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str) -> DataFrame:
+    """Write the table's current rows as its next generation, one file per bucket."""
+    current = current_generation(spark, root)
+    latest = read_latest(spark, root, schema, key, order)
+    return write_generation(latest, root, bucket_by=key, buckets=current[1])

@@ -12,7 +12,10 @@ A generation can be bucketed by a key (``gen-000000007-b64`` holds 64 buckets):
 its files are hash-partitioned on the key exactly as Spark partitions a
 shuffle, so a later join or aggregate on that key reads it without shuffling it.
 The bucket count is part of the folder name, so a reader never assumes a
-different one.
+different one.  Later write jobs may append more bucket files to a committed
+generation (each append is committed by Spark's commit protocol, all or
+nothing); :func:`generation_jobs` tells the jobs' files apart by the job id
+Spark puts in every file name.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from pyspark.sql import types as T
 
 PREFIX = "gen-"
 _NAME = re.compile(r"^gen-(\d{9})(?:-b(\d+))?$")
+# Spark names data files part-<task>-<job id>[_<bucket>].c<n>...
+_PART = re.compile(r"^part-\d+-([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})")
 _made_here: dict[str, list[str]] = {}
 
 
@@ -92,9 +97,38 @@ def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, key: str
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
               f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+    # Files may have been appended since the folder was last listed.
+    spark.catalog.refreshTable(name)
     return spark.table(name), name
 
 
+def append_to_generation(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Append ``df`` to the bucketed generation at ``path`` as more bucket files.
+
+    ``df`` must have the generation's columns; pass it hash-partitioned on
+    ``key`` into ``buckets`` partitions and every task writes one bucket file.
+    """
+    _, name = read_bucketed(df.sparkSession, path, df.schema, key, buckets)
+    df.write.insertInto(name)
+
+
+def generation_jobs(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """``(job id, bytes)`` for every write job that added data files to ``path``, oldest first.
+
+    The first entry is the job that created the generation; the rest are appends.
+    """
+    _, folder, fs = _fs(spark, path)
+    jobs: dict[str, list[int]] = {}
+    for status in fs.listStatus(folder):
+        m = _PART.match(status.getPath().getName())
+        if m and status.isFile():
+            size_and_time = jobs.setdefault(m.group(1), [0, status.getModificationTime()])
+            size_and_time[0] += status.getLen()
+            size_and_time[1] = min(size_and_time[1], status.getModificationTime())
+    ordered = sorted(jobs.items(), key=lambda item: item[1][1])
+    return [(job, size) for job, (size, _) in ordered]
+
+
 def write_generation(df: DataFrame, root: str, bucket_by: str | None = None,
                      buckets: int | None = None) -> DataFrame:
     """Write ``df`` as the next generation of ``root`` and return it, read back.
