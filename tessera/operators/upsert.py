@@ -9,12 +9,14 @@ from tessera.operators.latest import latest_per_key
 from tessera.sources.snapshots import (
     append_to_generation, current_generation, generation_jobs, read_bucketed, write_generation)
 
-# An upserted table is compacted once the rows appended since it was last
-# written reach this fraction of it, or after this many appends; either way a
-# merge costs about its own batch size, amortised, and a bucket holds a bounded
-# number of files.
+# An upserted table is compacted once the bytes appended since it was last
+# written reach this fraction of it: a merge then writes at most about five
+# times its own reduced batch, amortised.  The append limit bounds the files a
+# bucket holds; a stream whose batches are tiny next to the table should use a
+# longer trigger interval (or a higher limit), or compactions come by count
+# rather than by size.
 MAX_APPENDED_FRACTION = 0.25
-MAX_APPENDS = 16
+MAX_APPENDS = 64
 
 
 def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
