@@ -86,6 +86,37 @@ def code_frequency_of(texts: DataFrame, preset: str) -> DataFrame:
         F.count_distinct("part_id").alias("parts"))
 
 
+def part_code_profile_of(texts: DataFrame) -> DataFrame:
+    """``part_id, records, m_codes, c_codes, phone_numbers``: what the texts of each part hold.
+
+    Counts are of distinct records and of distinct values across them.  Each
+    row contributes its record id and its distinct codes and numbers as tagged
+    items; one distinct over ``(part_id, kind, value)`` (combined map-side, and
+    spread over values, so the busy part is not one task) then a partial count
+    per part give every figure in one pass.  Parts whose texts hold no code
+    are listed with zero counts.
+    """
+    item = "array<struct<kind:string,value:string>>"
+
+    def tagged(kind: str, preset: str):
+        found = F.transform(F.array_distinct(matches("text", preset)),
+                            lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+        return F.coalesce(found, F.array().cast(item))
+
+    record = F.array(F.struct(F.lit("record").alias("kind"), F.col("text_id").cast("string").alias("value")))
+    items = F.concat(record, tagged("m_code", "m_codes"), tagged("c_code", "c_codes"),
+                     tagged("phone", "phone_numbers"))
+    distinct = (texts.select("part_id", F.explode(items).alias("it"))
+                     .select("part_id", "it.kind", "it.value").distinct())
+
+    def count_of(kind: str):
+        return F.count_if(F.col("kind") == F.lit(kind))
+
+    return distinct.groupBy("part_id").agg(
+        count_of("record").alias("records"), count_of("m_code").alias("m_codes"),
+        count_of("c_code").alias("c_codes"), count_of("phone").alias("phone_numbers"))
+
+
 def late_load_share_by_source_of(texts: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
     """``source, arrival, records, share, parent_share``: on-time and late loads per source.
 
@@ -297,6 +328,10 @@ def c_code_frequency(spark, data_dir):
     return code_frequency_of(_texts(spark, data_dir), "c_codes")
 
 
+def part_code_profile(spark, data_dir):
+    return part_code_profile_of(_texts(spark, data_dir))
+
+
 def late_load_share_by_source(spark, data_dir):
     return late_load_share_by_source_of(_texts(spark, data_dir))
 
@@ -389,6 +424,24 @@ SELECT token, count(*)::BIGINT AS occurrences, count(DISTINCT text_id)::BIGINT A
 FROM ({C_CODES_SQL}) GROUP BY token
 """
 
+PART_CODE_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT text_id, part_id, text FROM part_texts WHERE text IS NOT NULL),
+t AS (
+  SELECT part_id, 'm' AS kind, UNNEST(regexp_extract_all(text, '""" + PRESETS["m_codes"] + """', 0)) AS value FROM r
+  UNION ALL
+  SELECT part_id, 'c', UNNEST(regexp_extract_all(text, '""" + PRESETS["c_codes"] + """', 0)) FROM r
+  UNION ALL
+  SELECT part_id, 'p', UNNEST(regexp_extract_all(text, '""" + PRESETS["phone_numbers"] + """', 0)) FROM r
+),
+p AS (SELECT part_id, count(DISTINCT text_id)::BIGINT AS records FROM part_texts GROUP BY part_id)
+SELECT p.part_id, p.records,
+  count(DISTINCT t.value) FILTER (WHERE t.kind = 'm')::BIGINT AS m_codes,
+  count(DISTINCT t.value) FILTER (WHERE t.kind = 'c')::BIGINT AS c_codes,
+  count(DISTINCT t.value) FILTER (WHERE t.kind = 'p')::BIGINT AS phone_numbers
+FROM p LEFT JOIN t ON p.part_id = t.part_id
+GROUP BY p.part_id, p.records
+"""
+
 LATE_LOAD_SHARE_BY_SOURCE_SQL = """
 WITH r AS (SELECT DISTINCT text_id, source, written_at, loaded_at FROM part_texts),
 a AS (SELECT source, CASE WHEN loaded_at > written_at + INTERVAL 1 DAY THEN 'late' ELSE 'on_time' END AS arrival

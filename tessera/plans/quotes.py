@@ -111,6 +111,19 @@ def cost_summary_of(quotes: DataFrame, countries: DataFrame, processes: DataFram
         F.avg("unit_cost").alias("avg_cost"), F.max("unit_cost").alias("max_cost"))
 
 
+def lead_time_summary_of(quotes: DataFrame, countries: DataFrame, processes: DataFrame) -> DataFrame:
+    """``country, process, quotes, with_lead_time, min_days, avg_days, max_days`` over accepted rows.
+
+    Lead times count only where typed as a whole number of days; ``quotes``
+    counts every accepted row, so the two counts show how often it is given.
+    """
+    accepted = validated_rows_of(quotes, countries, processes).where(F.col("reason").isNull())
+    days = F.col("lead_time_days")
+    return accepted.groupBy("country", "process").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count(days).alias("with_lead_time"),
+        F.min(days).alias("min_days"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days"))
+
+
 # -- (spark, data_dir) entry points --------------------------------------------------
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +173,10 @@ def cost_summary(spark, data_dir):
     return cost_summary_of(_quotes(spark, data_dir), *_lists(spark, data_dir))
 
 
+def lead_time_summary(spark, data_dir):
+    return lead_time_summary_of(_quotes(spark, data_dir), *_lists(spark, data_dir))
+
+
 def country_process_share(spark, data_dir):
     return country_process_share_of(_quotes(spark, data_dir), *_lists(spark, data_dir))
 
@@ -242,3 +259,8 @@ COST_SUMMARY_SQL = VALIDATE_QUOTES_SQL.replace(
 COST_SUMMARY_SQL = ("SELECT country, process, currency, count(*)::BIGINT AS quotes, min(unit_cost) AS min_cost, "
                     "avg(unit_cost) AS avg_cost, max(unit_cost) AS max_cost FROM ("
                     + COST_SUMMARY_SQL + ") WHERE reason IS NULL GROUP BY country, process, currency")
+
+LEAD_TIME_SUMMARY_SQL = ("SELECT country, process, count(*)::BIGINT AS quotes, "
+                         "count(lead_time_days)::BIGINT AS with_lead_time, min(lead_time_days) AS min_days, "
+                         "avg(lead_time_days) AS avg_days, max(lead_time_days) AS max_days FROM ("
+                         + VALIDATE_QUOTES_SQL + ") WHERE reason IS NULL GROUP BY country, process")

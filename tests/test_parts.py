@@ -28,6 +28,7 @@ CASES = [
     (parts.part_word_chunk_counts, parts.PART_WORD_CHUNK_COUNTS_SQL),
     (parts.c_code_frequency, parts.C_CODE_FREQUENCY_SQL),
     (parts.late_load_share_by_source, parts.LATE_LOAD_SHARE_BY_SOURCE_SQL),
+    (parts.part_code_profile, parts.PART_CODE_PROFILE_SQL),
 ]
 
 
@@ -141,6 +142,17 @@ def test_copies_count_once(spark):
     assert parts.preset_matches_of(df, "m_codes").count() == 3
 
 
+def test_part_code_profile_on_built_rows(spark):
+    # Made-up texts: copies count once, a code repeated across records counts once,
+    # and a part whose only text is NULL still appears.
+    df = spark.createDataFrame(
+        [(1, 5, "M10001 C12345 0711-1234567"), (1, 5, "M10001 C12345 0711-1234567"),
+         (2, 5, "M10001 M20002"), (3, 6, None), (4, 7, "no codes here")],
+        "text_id long, part_id long, text string")
+    got = sorted(tuple(r) for r in parts.part_code_profile_of(df).collect())
+    assert got == [(5, 2, 2, 1, 1), (6, 1, 0, 0, 0), (7, 1, 0, 0, 0)]
+
+
 def test_late_loads_on_built_rows(spark):
     # Made-up records: exactly one day after writing is still on time; copies count once.
     rows = [(1, 5, "email", "x", "2026-05-01 08:00:00", "2026-05-02 08:00:00"),

@@ -16,7 +16,8 @@ REPORTS = [
     polls.answer_band_labels, polls.poll_weight_totals, polls.weighted_answer_share,
     polls.answer_share_by_poll, polls.answer_channel_drilldown, polls.daily_answer_share,
     polls.support_by_band_per_poll, polls.distinct_respondents, polls.weekly_answer_trend,
-    parts.c_code_frequency, parts.late_load_share_by_source,
+    parts.c_code_frequency, parts.late_load_share_by_source, parts.part_code_profile,
+    quotes.lead_time_summary,
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (quotes.remark_codes, quotes.REMARK_CODES_SQL),
     (quotes.country_process_share, quotes.COUNTRY_PROCESS_SHARE_SQL),
     (quotes.cost_summary, quotes.COST_SUMMARY_SQL),
+    (quotes.lead_time_summary, quotes.LEAD_TIME_SUMMARY_SQL),
 ]
 
 
