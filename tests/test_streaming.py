@@ -127,6 +127,24 @@ def test_stream_part_text_load_with_replays_and_restart(spark, scratch, scale):
     assert got.count() == texts.select("text_id").distinct().count()
 
 
+def test_token_table_markers_lead_each_file(spark, scratch, sf_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+    texts = read_table(spark, sf_dir, "part_texts")
+    target = scratch + "/tokens"
+    jobs.append_new_tokens(texts, target)
+    files = glob.glob(target + "/load_date=*/*.parquet")
+    assert files
+    for path in files:
+        nulls = pq.read_table(path, columns=["preset"]).column("preset").is_null().to_pylist()
+        assert nulls == sorted(nulls, reverse=True) and nulls[0]
+    markers = spark.read.parquet(target).where(F.col("preset").isNull())
+    assert markers.count() == texts.select("text_id").distinct().count()
+    plan = markers._jdf.queryExecution().executedPlan().toString()
+    assert "IsNull(preset)" in plan
+
+
 def test_stream_quote_cleanup_restart(spark, scratch, sf_dir):
     sheet = read_table(spark, sf_dir, "quote_sheet")
     src = scratch + "/src"
