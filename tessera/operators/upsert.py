@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -67,23 +69,29 @@ def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: str,
-                order: str) -> DataFrame | None:
+                order: str, columns: Sequence[str] | None = None) -> DataFrame | None:
     """The current rows of an upserted table (one per key), or None when there is none.
 
     A generation written in one job holds one row per key and is read as is;
     one with appended files is reduced to the latest row per key inside each
-    bucket, which needs no shuffle.
+    bucket, which needs no shuffle.  ``columns`` limits the result to ``key``,
+    ``order`` and those columns; pass it when only a few are needed, as the
+    reduction carries every selected column and so keeps the scan from pruning
+    the others.
     """
     current = current_generation(spark, root)
     if current is None:
         return None
     path, buckets = current
+    names = schema.fieldNames() if columns is None else \
+        [key, order, *[c for c in columns if c not in (key, order)]]
     if buckets is None:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*names)
     table, _ = read_bucketed(spark, path, schema, key, buckets)
+    table = table.select(*names)
     if len(generation_jobs(spark, path)) <= 1:
         return table
-    return latest_per_key(table, key, order).select(*schema.fieldNames())
+    return latest_per_key(table, key, order).select(*names)
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str) -> DataFrame:

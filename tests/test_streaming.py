@@ -78,6 +78,11 @@ def test_upsert_appends_then_compacts(spark, scratch, sf_dir):
     table = read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at")
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Bucketed: true" in plan
+    narrow = read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at", columns=["answer"])
+    assert narrow.columns == ["response_id", "submitted_at", "answer"]
+    scan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<response_id:bigint,answer:string,submitted_at:timestamp_ntz>" in scan
+    assert narrow.count() == table.count()
     # The next merge passes the append limit and compacts into a new generation.
     table = upsert_latest(pieces[3], root, "response_id", "submitted_at", max_appends=3)
     second, _ = current_generation(spark, root)
