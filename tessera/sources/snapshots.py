@@ -116,15 +116,20 @@ def generation_jobs(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """``(job id, bytes)`` for every write job that added data files to ``path``, oldest first.
 
     The first entry is the job that created the generation; the rest are appends.
+    Data files named otherwise count as one more job, ``unrecognized``, so a
+    folder holding them is never taken for a single write.
     """
     _, folder, fs = _fs(spark, path)
     jobs: dict[str, list[int]] = {}
     for status in fs.listStatus(folder):
-        m = _PART.match(status.getPath().getName())
-        if m and status.isFile():
-            size_and_time = jobs.setdefault(m.group(1), [0, status.getModificationTime()])
-            size_and_time[0] += status.getLen()
-            size_and_time[1] = min(size_and_time[1], status.getModificationTime())
+        name = status.getPath().getName()
+        if not status.isFile() or name.startswith(("_", ".")):
+            continue
+        m = _PART.match(name)
+        job = m.group(1) if m else "unrecognized"
+        size_and_time = jobs.setdefault(job, [0, status.getModificationTime()])
+        size_and_time[0] += status.getLen()
+        size_and_time[1] = min(size_and_time[1], status.getModificationTime())
     ordered = sorted(jobs.items(), key=lambda item: item[1][1])
     return [(job, size) for job, (size, _) in ordered]
 
