@@ -86,3 +86,20 @@ def test_bands_tile_the_unit_interval(spark, weights):
     assert [r.stack_index for r in bands] == list(range(len(weights) - 1, -1, -1))
     for a, b in zip(bands, bands[1:]):
         assert a.band_hi == b.band_lo
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 3)),
+                     min_size=0, max_size=60),
+       parts_=st.integers(1, 4))
+def test_local_copy_drop_keeps_each_key_once_per_batch(spark, rows, parts_):
+    from tessera.operators.copies import drop_local_copies
+    # Value is a function of the key, as for resent copies.
+    full = [(k, t, f"{k}-{t}") for k, t in rows]
+    df = spark.createDataFrame(full, "k long, t long, v string").repartition(parts_)
+    out = drop_local_copies(df, ["k", "t"]).collect()
+    assert {tuple(r) for r in out} == set(full)
+    counts = {}
+    for r in out:
+        counts[(r.k, r.t)] = counts.get((r.k, r.t), 0) + 1
+    assert all(n <= parts_ for n in counts.values())

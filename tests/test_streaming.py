@@ -178,6 +178,24 @@ def test_stream_upsert_and_shares_any_order(spark, scratch, scale):
     assert assert_matches_sql(latest, con, polls.RESPONSE_UPSERT_SQL) > 0
 
 
+def test_stream_upsert_and_shares_survive_a_restart(spark, scratch, sf_dir):
+    responses = read_table(spark, sf_dir, "poll_responses")
+    first, second = responses.randomSplit([1.0, 1.0], seed=21)
+    src = scratch + "/src"
+    _split(first, src + "/a", 2)
+    current, result, ck = scratch + "/cur", scratch + "/res", scratch + "/ck"
+    jobs.stream_answer_shares(spark, src + "/*", current, result, ck, max_files_per_trigger=1)
+    # More files arrive, one of them repeating rows already merged; the job restarts.
+    _split(second, src + "/b", 2)
+    _split(first.orderBy("response_id").limit(300), src + "/c", 1)
+    jobs.stream_answer_shares(spark, src + "/*", current, result, ck, max_files_per_trigger=1)
+    con = duck(sf_dir)
+    shares = read_current(spark, result, polls.answer_share_of(responses).schema)
+    assert assert_matches_sql(shares, con, polls.ANSWER_SHARE_SQL) > 0
+    latest = read_latest(spark, current, POLL_RESPONSES, "response_id", "submitted_at")
+    assert assert_matches_sql(latest, con, polls.RESPONSE_UPSERT_SQL) > 0
+
+
 def test_stream_daily_counts_in_arrival_order(spark, scratch, sf_dir):
     responses = read_table(spark, sf_dir, "poll_responses")
     src = _split(responses, scratch + "/src", 5, order="received_at")
