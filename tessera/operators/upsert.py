@@ -45,6 +45,10 @@ def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
     takes the session's ``spark.sql.shuffle.partitions``.  Passing a different
     count re-buckets the table once (one full shuffle), for a table that has
     outgrown its buckets.  Returns the table's current rows.
+
+    One writer at a time: two merges into the same table at once could both
+    compact it into the same next generation.  Readers may run at any time;
+    they see the last committed generation and its committed appends.
     """
     spark = updates.sparkSession
     cols = updates.columns
