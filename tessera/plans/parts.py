@@ -148,7 +148,8 @@ def texts_without_codes_of(texts: DataFrame) -> DataFrame:
 
     ``reason`` is ``empty`` for NULL or blank text, else ``no_code``.
     """
-    has_code = contains_match("text", "m_codes") | contains_match("text", "c_codes")
+    # One pass over each text: a match of either pattern is a match of their alternation.
+    has_code = contains_match("text", PRESETS["m_codes"] + "|" + PRESETS["c_codes"])
     empty = F.col("text").isNull() | (trim_blanks("text", BLANKS_AND_NEWLINES) == F.lit(""))
     # The pattern test stays in the filter only; the reason needs just the blank test.
     listed = texts.where(empty | ~has_code)
