@@ -77,6 +77,19 @@ def m_code_frequency_of(texts: DataFrame) -> DataFrame:
     return code_frequency_of(texts, "m_codes")
 
 
+def m_code_weekly_counts_of(texts: DataFrame) -> DataFrame:
+    """``token, week_start, occurrences, records``: M code use per calendar week of writing.
+
+    ``week_start`` is the Monday of the week the record was written (copies of a
+    record share ``written_at``, so each record counts once), which shows codes
+    coming into use and falling out of it.
+    """
+    tokens = unique_matches(texts, "m_codes", ["text_id", "written_at"])
+    week = F.trunc(F.to_date("written_at"), "week").alias("week_start")
+    return tokens.groupBy("token", week).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("text_id").alias("records"))
+
+
 def code_frequency_of(texts: DataFrame, preset: str) -> DataFrame:
     """``token, occurrences, records, parts`` for every match of ``preset``."""
     tokens = unique_matches(texts, preset)
@@ -329,6 +342,10 @@ def c_code_frequency(spark, data_dir):
     return code_frequency_of(_texts(spark, data_dir), "c_codes")
 
 
+def m_code_weekly_counts(spark, data_dir):
+    return m_code_weekly_counts_of(_texts(spark, data_dir))
+
+
 def part_code_profile(spark, data_dir):
     return part_code_profile_of(_texts(spark, data_dir))
 
@@ -425,6 +442,13 @@ SELECT token, count(*)::BIGINT AS occurrences, count(DISTINCT text_id)::BIGINT A
 FROM ({C_CODES_SQL}) GROUP BY token
 """
 
+M_CODE_WEEKLY_COUNTS_SQL = """
+WITH t AS (""" + _matches_sql(PRESETS["m_codes"], "text_id, written_at") + """)
+SELECT token, CAST(date_trunc('week', written_at) AS DATE) AS week_start,
+       count(*)::BIGINT AS occurrences, count(DISTINCT text_id)::BIGINT AS records
+FROM t GROUP BY token, CAST(date_trunc('week', written_at) AS DATE)
+"""
+
 PART_CODE_PROFILE_SQL = """
 WITH r AS (SELECT DISTINCT text_id, part_id, text FROM part_texts WHERE text IS NOT NULL),
 t AS (

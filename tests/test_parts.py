@@ -29,6 +29,7 @@ CASES = [
     (parts.c_code_frequency, parts.C_CODE_FREQUENCY_SQL),
     (parts.late_load_share_by_source, parts.LATE_LOAD_SHARE_BY_SOURCE_SQL),
     (parts.part_code_profile, parts.PART_CODE_PROFILE_SQL),
+    (parts.m_code_weekly_counts, parts.M_CODE_WEEKLY_COUNTS_SQL),
 ]
 
 

@@ -17,7 +17,7 @@ REPORTS = [
     polls.answer_share_by_poll, polls.answer_channel_drilldown, polls.daily_answer_share,
     polls.support_by_band_per_poll, polls.distinct_respondents, polls.weekly_answer_trend,
     parts.c_code_frequency, parts.late_load_share_by_source, parts.part_code_profile,
-    quotes.lead_time_summary,
+    quotes.lead_time_summary, parts.m_code_weekly_counts,
 ]
 
 
