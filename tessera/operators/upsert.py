@@ -44,7 +44,8 @@ def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
     ``buckets``: the table keeps the count it was created with; a new table
     takes the session's ``spark.sql.shuffle.partitions``.  Passing a different
     count re-buckets the table once (one full shuffle), for a table that has
-    outgrown its buckets.  Returns the table's current rows.
+    outgrown its buckets.  Each merge writes one file per non-empty bucket, so
+    merge batches of many rows per bucket.  Returns the table's current rows.
 
     One writer at a time: two merges into the same table at once could both
     compact it into the same next generation.  Readers may run at any time;
