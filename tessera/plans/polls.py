@@ -10,7 +10,9 @@ Plan shape, the same for every report: one shuffle on ``response_id`` to pick
 current rows (each task pre-selects its own latest row per id first, so resend
 storms do not skew it), then a partial aggregate down to a handful of rows per
 category, after which joins to the band list, windows and totals touch only
-those rows.
+those rows.  Given the maintained current-responses table instead
+(``tessera.operators.read_latest``, bucketed on ``response_id``), the first
+step runs inside each bucket and no report shuffles the responses.
 """
 
 from __future__ import annotations
@@ -251,6 +253,11 @@ def weighted_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_breakdown_of(_responses(spark, data_dir), _bands(spark, data_dir))
 
 
+def breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Support breakdown as a lazy frame, written nowhere."""
+    return breakdown_report_of(_responses(spark, data_dir), _bands(spark, data_dir))
+
+
 def breakdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the Support breakdown and write it as the report table."""
     report = breakdown_report_of(_responses(spark, data_dir), _bands(spark, data_dir))
