@@ -225,6 +225,20 @@ def test_local_copy_drop_keeps_keys_and_shrinks_hot_group(spark, sf_dir):
     assert biggest <= batches
 
 
+def test_stream_daily_counts_survive_a_restart(spark, scratch, sf_dir):
+    responses = read_table(spark, sf_dir, "poll_responses")
+    middle = responses.select(F.percentile_approx("received_at", 0.5, 10000)).first()[0]
+    src = scratch + "/src"
+    _split(responses.where(F.col("received_at") < F.lit(middle)), src + "/a", 2, order="received_at")
+    result, ck = scratch + "/res", scratch + "/ck"
+    jobs.stream_daily_counts(spark, src + "/*", result, ck, max_files_per_trigger=1)
+    # The rest arrives later; the job restarts from its checkpoint and state.
+    _split(responses.where(F.col("received_at") >= F.lit(middle)), src + "/b", 2, order="received_at")
+    jobs.stream_daily_counts(spark, src + "/*", result, ck, max_files_per_trigger=1)
+    table = read_current(spark, result, spark.createDataFrame([], jobs.WINDOW_COUNTS_SCHEMA).schema)
+    assert assert_matches_sql(table, duck(sf_dir), jobs.DAILY_ANSWER_COUNTS_SQL) > 0
+
+
 def test_stream_daily_counts_with_hot_copy_group(spark, scratch, sf_dir):
     # Files arrive in received_at order, so only rows the source marks late are late.
     src = _split(_hot_copy_responses(spark, sf_dir), scratch + "/src", 3, order="received_at")
