@@ -108,8 +108,9 @@ def append_to_generation(df: DataFrame, path: str, key: str, buckets: int) -> No
     ``df`` must have the generation's columns; pass it hash-partitioned on
     ``key`` into ``buckets`` partitions and every task writes one bucket file.
     """
-    _, name = read_bucketed(df.sparkSession, path, df.schema, key, buckets)
-    df.write.insertInto(name)
+    table, name = read_bucketed(df.sparkSession, path, df.schema, key, buckets)
+    # insertInto matches columns by position, so put them in the table's order.
+    df.select(*table.columns).write.insertInto(name)
 
 
 def generation_jobs(spark: SparkSession, path: str) -> list[tuple[str, int]]:

@@ -93,6 +93,17 @@ def test_upsert_appends_then_compacts(spark, scratch, sf_dir):
     assert assert_matches_sql(again, con, polls.RESPONSE_UPSERT_SQL) > 0
 
 
+def test_upsert_matches_columns_by_name(spark, scratch, sf_dir):
+    responses = read_table(spark, sf_dir, "poll_responses")
+    first, second = responses.randomSplit([1.0, 1.0], seed=4)
+    root = scratch + "/t"
+    upsert_latest(first, root, "response_id", "submitted_at")
+    reordered = second.select(*reversed(second.columns))
+    upsert_latest(reordered, root, "response_id", "submitted_at", max_appended_fraction=10.0)
+    table = read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at")
+    assert assert_matches_sql(table, duck(sf_dir), polls.RESPONSE_UPSERT_SQL) > 0
+
+
 def test_uncommitted_generation_is_ignored(spark, scratch, sf_dir):
     responses = read_table(spark, sf_dir, "poll_responses")
     root = scratch + "/t"
