@@ -68,7 +68,9 @@ def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
         append_to_generation(incoming.repartition(buckets, key), current[0], key, buckets)
         jobs = generation_jobs(spark, current[0])
         appended = sum(size for _, size in jobs[1:])
-        if len(jobs) - 1 >= max_appends or appended >= max_appended_fraction * jobs[0][1]:
+        # An empty table or batch may have written no data file at all.
+        if len(jobs) > 1 and (len(jobs) - 1 >= max_appends
+                              or appended >= max_appended_fraction * jobs[0][1]):
             compact(spark, root, updates.schema, key, order)
     return read_latest(spark, root, updates.schema, key, order)
 

@@ -104,6 +104,18 @@ def test_upsert_matches_columns_by_name(spark, scratch, sf_dir):
     assert assert_matches_sql(table, duck(sf_dir), polls.RESPONSE_UPSERT_SQL) > 0
 
 
+def test_upsert_of_empty_batches(spark, scratch, sf_dir):
+    empty = spark.createDataFrame([], POLL_RESPONSES)
+    root = scratch + "/t"
+    assert upsert_latest(empty, root, "response_id", "submitted_at").count() == 0
+    assert upsert_latest(empty, root, "response_id", "submitted_at").count() == 0
+    some = read_table(spark, sf_dir, "poll_responses").orderBy("response_id", "submitted_at").limit(50)
+    assert upsert_latest(some, root, "response_id", "submitted_at").count() == \
+        some.select("response_id").distinct().count()
+    assert upsert_latest(empty, root, "response_id", "submitted_at").count() == \
+        some.select("response_id").distinct().count()
+
+
 def test_uncommitted_generation_is_ignored(spark, scratch, sf_dir):
     responses = read_table(spark, sf_dir, "poll_responses")
     root = scratch + "/t"
