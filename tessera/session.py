@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "tessera", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with adaptive execution and skew handling switched on.
+    """Return a session with adaptive execution, skew handling and the RocksDB state store.
 
     ``master`` is left to ``spark-submit`` when None.  ``shuffle_partitions`` is the
     starting partition count for shuffles; adaptive execution coalesces small ones
@@ -18,6 +18,13 @@ def build_session(app_name: str = "tessera", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = {
+        # Streaming state (31 days of submission keys for the windowed counts)
+        # lives in RocksDB on local disk, not in executor heap; changelog
+        # checkpoints upload only what changed per micro-batch.  A stream keeps
+        # the provider it first started with.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
