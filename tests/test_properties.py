@@ -94,7 +94,7 @@ def test_bands_tile_the_unit_interval(spark, weights):
        parts_=st.integers(1, 4))
 def test_local_copy_drop_keeps_each_key_once_per_batch(spark, rows, parts_):
     from tessera.operators.copies import drop_local_copies
-    # Value is a function of the key, as for resent copies.
+    # Made-up rows: the value is a function of the key, as for resent copies.
     full = [(k, t, f"{k}-{t}") for k, t in rows]
     df = spark.createDataFrame(full, "k long, t long, v string").repartition(parts_)
     out = drop_local_copies(df, ["k", "t"]).collect()
