@@ -76,3 +76,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
     many = polls.answer_band_stack_of(responses.repartition(7), bands).collect()
     key = lambda r: (r.answer or "", r.age_band or "")
     assert sorted(one, key=key) == sorted(many, key=key)
+
+
+def test_part_profile_spreads_the_busy_part_before_counting(spark, small_dir):
+    plan = _plan(parts.part_code_profile(spark, small_dir))
+    assert plan.count("Exchange") == 2
+    assert "hashpartitioning(part_id#" in plan and ", kind#" in plan and ", value#" in plan
+    assert plan.count("Generate") == 1
