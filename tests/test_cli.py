@@ -18,3 +18,10 @@ def test_runner_writes_result(spark, sf_dir, scratch):
 def test_runner_rejects_unknown_jobs(job):
     with pytest.raises(SystemExit):
         resolve(job)
+
+
+def test_runner_runs_a_streaming_job(spark, small_dir, scratch):
+    from tessera.plans import quotes
+    out = scratch + "/cleaned"
+    main(["streaming.jobs.streaming_quote_cleanup", small_dir, "--out", out])
+    assert assert_matches_sql(spark.read.parquet(out), duck(small_dir), quotes.CLEAN_QUOTE_SHEET_SQL) > 0
