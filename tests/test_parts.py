@@ -154,6 +154,19 @@ def test_part_code_profile_on_built_rows(spark):
     assert got == [(5, 2, 2, 1, 1), (6, 1, 0, 0, 0), (7, 1, 0, 0, 0)]
 
 
+def test_weekly_code_counts_on_built_rows(spark):
+    # Made-up records: a Sunday and the next Monday fall in different weeks;
+    # the copy of record 1 counts once.
+    rows = [(1, 5, "M10001 M10001", "2026-03-01 23:00:00"), (1, 5, "M10001 M10001", "2026-03-01 23:00:00"),
+            (2, 5, "xM10001", "2026-03-02 01:00:00"), (3, 6, "M20002", "2026-03-04 12:00:00")]
+    df = spark.createDataFrame(rows, "text_id long, part_id long, text string, written_at string")
+    df = df.withColumn("written_at", F.col("written_at").cast("timestamp_ntz"))
+    got = sorted((r.token, str(r.week_start), r.occurrences, r.records)
+                 for r in parts.m_code_weekly_counts_of(df).collect())
+    assert got == [("M10001", "2026-02-23", 2, 1), ("M10001", "2026-03-02", 1, 1),
+                   ("M20002", "2026-03-02", 1, 1)]
+
+
 def test_late_loads_on_built_rows(spark):
     # Made-up records: exactly one day after writing is still on time; copies count once.
     rows = [(1, 5, "email", "x", "2026-05-01 08:00:00", "2026-05-02 08:00:00"),
