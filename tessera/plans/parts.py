@@ -19,6 +19,7 @@ inflate, and earliest/latest values use min/max, which copies cannot change.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from tessera.sources.tables import read_table, table_path, write_table
 SKETCH_RSD = 0.02
 TOP_CODES = 20
 # A record loaded more than this long after it was written counts as a late load.
-LATE_AFTER = "1 DAY"
+LATE_AFTER = timedelta(days=1)
 
 
 def unique_records(texts: DataFrame, cols: Sequence[str] = ("text_id", "part_id", "text")) -> DataFrame:
@@ -130,17 +131,20 @@ def part_code_profile_of(texts: DataFrame) -> DataFrame:
         count_of("c_code").alias("c_codes"), count_of("phone").alias("phone_numbers"))
 
 
-def late_load_share_by_source_of(texts: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
+def late_load_share_by_source_of(texts: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """``source, arrival, records, share, parent_share``: on-time and late loads per source.
 
-    A record is ``late`` when it was loaded more than ``late_after`` (an
-    interval) after it was written, else ``on_time``.  ``share`` is relative to
+    A record is ``late`` when it was loaded more than ``late_after`` after it
+    was written, else ``on_time``.  ``share`` is relative to
     the source's records, ``parent_share`` is the source's part of all records.
     Each record counts once: copies share every column used here, so a
     distinct over them (combined map-side) comes first.
     """
     records = texts.select("text_id", "source", "written_at", "loaded_at").distinct()
-    late = F.col("loaded_at") > F.col("written_at") + F.expr(f"INTERVAL {late_after}")
+    seconds = late_after.seconds + late_after.microseconds / 1_000_000
+    allowance = F.make_dt_interval(F.lit(late_after.days), F.lit(0), F.lit(0),
+                                   F.lit(seconds).cast("decimal(18,6)"))
+    late = F.col("loaded_at") > F.col("written_at") + allowance
     arrival = F.when(late, F.lit("late")).otherwise(F.lit("on_time"))
     return (drilldown_share(records.select("source", arrival.alias("arrival")), "source", "arrival")
             .select("source", "arrival", "rows", "share", "parent_share")
