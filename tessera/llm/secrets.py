@@ -51,13 +51,14 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     kinds are always reported; a loose token only if one owner has it.  A value that
     ``example_owners`` or more owners have is a copied example (``live`` false), else it
     looks live.  Null and empty texts have no spans, a null owner or repository counts as
-    none, equal rows give equal rows, an empty table gives no rows.  ``text`` is passed on.
+    none, equal rows give equal rows, an empty table gives no rows.  ``text_key`` is the
+    text's hash, to join by where ids repeat.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     kinds = [matches(text, *kind) for kind in (*BASE_KINDS, LOOSE_KIND)]
     found = documents.select(F.col(id_col).alias("id"), F.col(repository_col).alias("repository"),
                              F.col(owner_col).alias("owner"), F.concat(*kinds).alias("spans"),
-                             F.xxhash64(id_col, text_col, owner_col).alias("row"))
+                             F.xxhash64(text_col).alias("text_key"), F.xxhash64(id_col, text_col, owner_col).alias("row"))
     found = stored(found)
     hits = found.select("row", "repository", "owner", F.explode("spans").alias("span")).withColumn(
         "secret", F.sha2("span.value", 256))
@@ -75,7 +76,30 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .alias("judged")))
     none = F.expr("filter(array(named_struct('start',0,'kind','','end',0,'value','','repositories',0L,'owners',0L,'live',true)), x -> false)")
     return (found.join(judged, "row", "left")
-            .select("id", F.coalesce(F.col("judged")["span"], none).alias("spans")))
+            .select("id", "text_key", F.coalesce(F.col("judged")["span"], none).alias("spans")))
+
+
+def mask_live(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]", **options) -> DataFrame:
+    """The documents with ``mask`` in place of every span that looks live; copied examples stay.
+
+    Takes the options of ``find_secrets``.  Spans that overlap get one mask; columns and rows are kept.
+    """
+    live = F.filter("spans", lambda s: s["live"])
+    found = (find_secrets(documents, id_col, text_col, **options).where(F.size(live) > 0)
+             .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+             .agg(F.flatten(F.collect_set(live)).alias("_live")))
+    text = F.col(text_col)
+
+    def write(held: Column, span: Column) -> Column:
+        gap = F.substring(text, held["at"] + 1, span["start"] - held["at"])
+        return F.when(span["start"] >= held["at"], F.struct(span["end"].alias("at"), F.concat(held["text"], gap, F.lit(mask)).alias("text"))) \
+            .otherwise(F.struct(F.greatest(held["at"], span["end"]).alias("at"), held["text"].alias("text")))
+
+    masked = F.aggregate(F.sort_array("_live"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), write,
+                         lambda held: F.concat(held["text"], F.substring(text, held["at"] + 1, F.length(text))))
+    new = F.when(F.col("_live").isNotNull(), masked).otherwise(text)
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
+    return documents.join(found, same, "left").select(*(new.alias(c) if c == text_col else F.col(c) for c in documents.columns))
 
 
 def joined(spans: Column) -> Column:
