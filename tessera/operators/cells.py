@@ -37,7 +37,7 @@ def placeholder_census(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     final row), then one output row per column.
     """
     cols = list(string_columns(df) if cols is None else cols)
-    blank_only = "^[" + BLANKS + "]+$"
+    blank_only = "^[" + BLANKS + r"]+\z"
     aggs = [F.count(F.lit(1)).alias("total")]
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")

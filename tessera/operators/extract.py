@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.patterns import PRESETS, matches
@@ -39,3 +39,12 @@ def extract_presets(df: DataFrame, keys: Sequence[str], col: str,
     return (df.select(*keys, F.inline(per_preset))
               .select(*keys, preset, F.posexplode("_tokens").alias(pos, token))
               .select(*keys, preset, F.col(pos).cast("bigint").alias(pos), token))
+
+
+def preset_tokens(col: str, presets: Mapping[str, str] = PRESETS) -> Column:
+    """All matches in ``col`` as one array of ``preset, pos, token``; empty without a match or text."""
+    def named(name: str):
+        return lambda token, pos: F.struct(F.lit(name).alias("preset"), pos.cast("bigint").alias("pos"), token.alias("token"))
+
+    none = F.array().cast("array<struct<preset:string,pos:bigint,token:string>>")
+    return F.concat(*[F.coalesce(F.transform(matches(col, pattern), named(name)), none) for name, pattern in presets.items()])

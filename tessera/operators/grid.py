@@ -9,21 +9,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_half_even, seeded_uniform
 
-# Largest dimension list that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 100_000
 
-
-def dimension_grid(rows: DataFrame, cols: DataFrame,
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def dimension_grid(rows: DataFrame, cols: DataFrame) -> DataFrame:
     """One row per pair of a ``rows`` member and a ``cols`` member.
 
     The grid is the Cartesian product by definition, so its size is the product of
-    the two list sizes.  The column list is broadcast after its size is checked;
-    a list above the bound is joined without broadcasting.  An empty list gives no
-    rows.
+    the two list sizes; Spark picks the join from the lists' sizes.  An empty list
+    gives no rows.
     """
-    if cols.count() <= max_broadcast_rows:
-        cols = F.broadcast(cols)
     return rows.crossJoin(cols)
 
 

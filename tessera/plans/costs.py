@@ -61,6 +61,13 @@ def country_process_means_of(readings: DataFrame, countries: DataFrame,
                      .select("country", *[F.col(f"`{n}`").cast("double").alias(n) for n in names]))
 
 
+def monthly_index_of(readings: DataFrame) -> DataFrame:
+    """``country, process, month, readings, mean_value``: each month's mean over all series."""
+    return (readings.where(F.col("value").isNotNull())
+                    .groupBy("country", "process", F.trunc("measured_at", "month").alias("month"))
+                    .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value")))
+
+
 def cost_quantiles_of(readings: DataFrame) -> DataFrame:
     """``process, readings, p10, p50, p90``: approximate quantiles of non-NULL readings.
 
@@ -89,6 +96,10 @@ def quarter_matrix(spark, data_dir):
     return quarter_matrix_of(_readings(spark, data_dir))
 
 
+def monthly_index(spark, data_dir):
+    return monthly_index_of(_readings(spark, data_dir))
+
+
 def cost_index_matrix(spark, data_dir):
     """Write the twelve-wide matrix and the quarantine list; return the matrix table."""
     readings = _readings(spark, data_dir)
@@ -139,3 +150,9 @@ SELECT c.country,
 FROM country_list c LEFT JOIN m ON m.country = c.country
 GROUP BY c.country
 """
+
+MONTHLY_INDEX_SQL = """
+SELECT country, process, date_trunc('month', measured_at)::DATE AS month, count(*)::BIGINT AS readings,
+       avg(value) AS mean_value
+FROM cost_series WHERE value IS NOT NULL GROUP BY ALL
+"""

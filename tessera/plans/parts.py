@@ -23,12 +23,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.cleaning import BLANKS_AND_NEWLINES, blank_placeholder, trim_blanks
 from tessera.functions.patterns import DENSE_PRESETS, PRESETS, contains_match, matches
 from tessera.operators.extract import extract_matches, extract_presets
 from tessera.operators.shares import category_share, drilldown_share
+from tessera.sources.snapshots import path_exists
 from tessera.sources.tables import read_table, table_path, write_table
 
 # Relative standard error asked of the distinct-count sketch (HyperLogLog++).
@@ -255,6 +255,21 @@ def flattened_records_of(texts: DataFrame) -> DataFrame:
     return flat.distinct()
 
 
+def quotes_without_codes_of(quotes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``row_id, part_id, texts``: quotes whose part has no M or C code in any text.
+
+    Texts shrink to one row per part before the join, so a part with a third of all
+    texts costs no more there than any other.
+    """
+    coded = F.coalesce(F.col("text").rlike(PRESETS["m_codes"]) | F.col("text").rlike(PRESETS["c_codes"]), F.lit(False))
+    per_part = (texts.select("part_id", "text_id", coded.alias("coded"))
+                     .groupBy("part_id", "text_id").agg(F.max("coded").alias("coded"))
+                     .groupBy("part_id").agg(F.count("text_id").alias("texts"), F.max("coded").alias("coded")))
+    return (quotes.select("row_id", "part_id").join(per_part, "part_id", "left")
+                  .where(~F.coalesce("coded", F.lit(False)))
+                  .select("row_id", "part_id", F.coalesce("texts", F.lit(0)).cast("bigint").alias("texts")))
+
+
 # Columns of the loaded part text table; ``load_date`` is its partition column.
 LOADED_TEXTS_SCHEMA = ("text_id bigint, part_id bigint, source string, text string, "
                        "written_at timestamp_ntz, loaded_at timestamp_ntz, origin_file string, "
@@ -275,10 +290,7 @@ def load_part_texts(texts: DataFrame, target: str) -> DataFrame:
     """
     spark = texts.sparkSession
     incoming = flattened_records_of(texts)
-    try:
-        existing = read_loaded_texts(spark, target)
-    except AnalysisException:
-        existing = None
+    existing = read_loaded_texts(spark, target) if path_exists(spark, target) else None
     if existing is None:
         fresh = incoming
     else:

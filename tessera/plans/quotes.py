@@ -10,7 +10,6 @@ are small fixed tables the planner broadcasts by size.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +18,14 @@ from tessera.functions.patterns import PRESETS
 from tessera.operators.cells import placeholder_census, replace_cells
 from tessera.operators.extract import extract_presets
 from tessera.operators.shares import drilldown_share
+from tessera.plans.parts import quotes_without_codes_of
 from tessera.sources.tables import read_table, table_path, write_table
 
 # Remarks are searched for these presets; ``kind`` names them in the output.
 REMARK_KINDS = {"m_code": PRESETS["m_codes"], "c_code": PRESETS["c_codes"]}
 # An amount: digits, optionally in comma-separated thousands groups, then an
 # optional point and one or two decimals.
-AMOUNT = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?$"
+AMOUNT = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?\z"
 CURRENCY_PREFIX = r"^(?i)usd "
 
 
@@ -84,7 +84,7 @@ def validated_rows_of(quotes: DataFrame, countries: DataFrame, processes: DataFr
         F.when(ok, F.col("country_code")).alias("country"),
         F.when(ok, F.col("process_code")).alias("process"),
         F.when(ok, F.regexp_replace(cost_text, ",", "").cast("double")).alias("unit_cost"),
-        F.when(ok & lead.rlike("^[0-9]+$"), lead.try_cast("int")).alias("lead_time_days"),
+        F.when(ok & lead.rlike(r"^[0-9]+\z"), lead.try_cast("int")).alias("lead_time_days"),
         "reason", *keep)
 
 
@@ -144,6 +144,12 @@ def placeholder_cells(spark, data_dir):
     return census_of(_quotes(spark, data_dir))
 
 
+def quotes_of_parts_without_codes(spark, data_dir):
+    """Accepted quotes whose part no text names by a code, so that someone can identify it."""
+    checked = validated_rows_of(_quotes(spark, data_dir), *_lists(spark, data_dir))
+    return quotes_without_codes_of(checked.where(F.col("reason").isNull()), read_table(spark, data_dir, "part_texts"))
+
+
 def remark_codes(spark, data_dir):
     return remark_codes_of(_quotes(spark, data_dir))
 
@@ -151,18 +157,13 @@ def remark_codes(spark, data_dir):
 def validate_quotes(spark, data_dir):
     """Write accepted rows and the quarantine of rejected rows; return both, with reasons.
 
-    The checked rows are kept (memory, spilling to disk) across the two writes so
-    the sheet is validated once; a lost block is recomputed from the source.
+    The checked rows are written first, so the sheet is validated once.
     """
     checked = validated_rows_of(_quotes(spark, data_dir), *_lists(spark, data_dir))
     location = table_path(spark, "quote_rows_validation", data_dir)
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = write_table(checked.where(F.col("reason").isNull()).drop("reason"),
-                               location + "/accepted")
-        rejected = write_table(checked.where(F.col("reason").isNotNull()), location + "/quarantine")
-    finally:
-        checked.unpersist()
+    checked = write_table(checked, location + "/checked")
+    accepted = write_table(checked.where(F.col("reason").isNull()).drop("reason"), location + "/accepted")
+    rejected = write_table(checked.where(F.col("reason").isNotNull()), location + "/quarantine")
     return (accepted.withColumn("reason", F.lit(None).cast("string"))
                     .unionByName(rejected)
                     .select("row_id", "part_id", "country", "process", "unit_cost",
@@ -264,3 +265,9 @@ LEAD_TIME_SUMMARY_SQL = ("SELECT country, process, count(*)::BIGINT AS quotes, "
                          "count(lead_time_days)::BIGINT AS with_lead_time, min(lead_time_days) AS min_days, "
                          "avg(lead_time_days) AS avg_days, max(lead_time_days) AS max_days FROM ("
                          + VALIDATE_QUOTES_SQL + ") WHERE reason IS NULL GROUP BY country, process")
+
+QUOTES_OF_PARTS_WITHOUT_CODES_SQL = ("SELECT q.row_id, q.part_id, coalesce(t.texts, 0)::BIGINT AS texts FROM (" + VALIDATE_QUOTES_SQL + """) q
+LEFT JOIN (SELECT part_id, count(DISTINCT text_id) AS texts,
+                  bool_or(coalesce(regexp_matches(text, 'M[1-4][\\p{Nd}]{4}|C[\\p{Nd}]{5}'), false)) AS coded
+           FROM part_texts GROUP BY part_id) t USING (part_id)
+WHERE q.reason IS NULL AND NOT coalesce(t.coded, false)""")

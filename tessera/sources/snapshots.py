@@ -5,16 +5,17 @@ numbered generations ``gen-000000001``, ``gen-000000002`` ... under its root.
 A generation counts once Spark's commit protocol has written its ``_SUCCESS``
 marker; readers take the newest such generation.  A job that dies while
 writing leaves an uncommitted folder that is never read, so a rerun starts from
-the last good state.  Generations superseded within one run are removed by that
-run; earlier ones are left to the table's retention policy.
+the last good state.  A superseded generation stays readable for
+``KEEP_SECONDS``; the run that wrote it then removes it with its next write.  What
+earlier runs wrote is left to the table's retention policy.
 
 A generation can be bucketed by a key (``gen-000000007-b64`` holds 64 buckets):
 its files are hash-partitioned on the key exactly as Spark partitions a
 shuffle, so a later join or aggregate on that key reads it without shuffling it.
 The bucket count is part of the folder name, so a reader never assumes a
 different one.  Later write jobs may append more bucket files to a committed
-generation (each append is committed by Spark's commit protocol, all or
-nothing); :func:`generation_jobs` tells the jobs' files apart by the job id
+generation (Spark moves an append's files into place one by one, so a crash can
+leave part of one; merging the batch again completes it); :func:`generation_jobs` tells the jobs' files apart by the job id
 Spark puts in every file name.
 """
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,10 @@ PREFIX = "gen-"
 _NAME = re.compile(r"^gen-(\d{9})(?:-b(\d+))?$")
 # Spark names data files part-<task>-<job id>[_<bucket>].c<n>...
 _PART = re.compile(r"^part-\d+-([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})")
-_made_here: dict[str, list[str]] = {}
+# Readers that opened a table before it was replaced have this long to finish.
+KEEP_SECONDS = 6 * 3600
+# Generations this run wrote, by root: path and when it was superseded (None: current).
+_made_here: dict[str, list[tuple[str, float | None]]] = {}
 
 
 def _fs(spark: SparkSession, root: str):
@@ -55,6 +60,12 @@ def _listing(spark: SparkSession, root: str) -> list[tuple[int, int | None, str,
     return sorted(found)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; a store that can't be read raises its own error."""
+    _, folder, fs = _fs(spark, path)
+    return fs.exists(folder)
+
+
 def committed_generations(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """``(number, path)`` of every committed generation, oldest first."""
     return [(n, p) for n, _, p, ok in _listing(spark, root) if ok]
@@ -136,12 +147,13 @@ def generation_jobs(spark: SparkSession, path: str) -> list[tuple[str, int]]:
 
 
 def write_generation(df: DataFrame, root: str, bucket_by: str | None = None,
-                     buckets: int | None = None) -> DataFrame:
+                     buckets: int | None = None, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
     """Write ``df`` as the next generation of ``root`` and return it, read back.
 
     With ``bucket_by``, the generation is written in ``buckets`` buckets on that
     column; pass a frame already hash-partitioned on it into ``buckets``
-    partitions and every task writes a single bucket file.
+    partitions and every task writes a single bucket file.  Generations of this run
+    that were superseded ``keep_seconds`` ago or earlier are removed.
     """
     spark = df.sparkSession
     numbers = [n for n, _, _, _ in _listing(spark, root)]
@@ -157,8 +169,11 @@ def write_generation(df: DataFrame, root: str, bucket_by: str | None = None,
         df.write.mode("errorifexists").parquet(target)
     made = _made_here.setdefault(root, [])
     jvm, _, fs = _fs(spark, root)
-    for old in made:
-        spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
-        fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
-    made[:] = [target]
+    now = time.monotonic()
+    kept = [(path, now if since is None else since) for path, since in made]
+    for old, since in kept:
+        if now - since >= keep_seconds:
+            spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
+            fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
+    made[:] = [(path, since) for path, since in kept if now - since < keep_seconds] + [(target, None)]
     return spark.read.schema(df.schema).parquet(target)

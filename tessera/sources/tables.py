@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.schemas import SCHEMAS
+from tessera.sources.snapshots import write_generation
 
 from tessera import __version__
 
@@ -64,16 +65,10 @@ def table_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     return f"{base}/{tail}" if tail else base
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table, read back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it, read back.
 
-    Spark's commit protocol publishes the files only when every task has
-    succeeded, so a job lost halfway leaves no partial table behind.
+    The version before stays in place until the new one is complete, so a job that
+    fails halfway leaves the old table readable.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
+    return write_generation(df, path)

@@ -101,3 +101,14 @@ def test_quantiles_within_rank_error(spark, sf_dir):
             below = sum(v < got for v in vals)
             upto = sum(v <= got for v in vals)
             assert below <= (q + 0.01) * n and upto >= (q - 0.01) * n
+
+
+def test_monthly_cost_index(spark):
+    from datetime import datetime
+
+    from tessera.plans.costs import monthly_index_of
+    rows = spark.createDataFrame([("XA", "BENDING", 1.0, datetime(2026, 1, 31, 23, 59)), ("XA", "BENDING", 2.0, datetime(2026, 1, 1)),
+                                  ("XA", "BENDING", None, datetime(2026, 2, 1)), ("XA", "BENDING", 4.0, datetime(2026, 3, 1))],
+                                 "country string, process string, value double, measured_at timestamp_ntz")
+    got = [(str(r.month), r.readings, r.mean_value) for r in monthly_index_of(rows).orderBy("month").collect()]
+    assert got == [("2026-01-01", 2, 1.5), ("2026-03-01", 1, 4.0)]

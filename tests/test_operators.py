@@ -8,20 +8,14 @@ from tessera.operators.latest import latest_per_key
 from tessera.operators.shares import (
     category_share, cumulative_bands, drilldown_share, group_total, percent_labels)
 
-# Two-level shares: weights chosen so the shares come out as round fractions.
-BREAKDOWN = [
-    ("Approve", "Under 35", 0, 891), ("Approve", "35-49", 1, 1458),
-    ("Approve", "50-65", 2, 189), ("Approve", "Over 65", 3, 162),
-    ("Disapprove", None, 0, 5600), ("Undecided", None, 0, 1700),
-]
+# Two-level shares invented for this test: 20 units, 8 of them on red.
+BREAKDOWN = [("red", "small", 0, 2), ("red", "mid", 1, 5), ("red", "large", 2, 1), ("blue", None, 0, 12)]
 
 EXPECTED = {
-    ("Approve", "Under 35"): (0.33, 0.00, 0.33, 3, "33%", "27.0%"),
-    ("Approve", "35-49"): (0.54, 0.33, 0.87, 2, "54%", "27.0%"),
-    ("Approve", "50-65"): (0.07, 0.87, 0.94, 1, "7%", "27.0%"),
-    ("Approve", "Over 65"): (0.06, 0.94, 1.00, 0, "6%", "27.0%"),
-    ("Disapprove", None): (1.00, 0.00, 1.00, 0, "100%", "56.0%"),
-    ("Undecided", None): (1.00, 0.00, 1.00, 0, "100%", "17.0%"),
+    ("red", "small"): (0.25, 0.00, 0.25, 2, "25%", "40.0%"),
+    ("red", "mid"): (0.625, 0.25, 0.875, 1, "62%", "40.0%"),
+    ("red", "large"): (0.125, 0.875, 1.00, 0, "12%", "40.0%"),
+    ("blue", None): (1.00, 0.00, 1.00, 0, "100%", "60.0%"),
 }
 
 
@@ -45,9 +39,9 @@ def test_two_level_breakdown(breakdown):
 
 
 def test_focus_keeps_the_whole(breakdown):
-    rows = drilldown_share(breakdown, "parent", "child", focus="Approve", weight="weight").collect()
-    assert {r.child for r in rows} == {"Under 35", "35-49", "50-65", "Over 65"}
-    assert all(r.parent_share == pytest.approx(0.27) for r in rows)
+    rows = drilldown_share(breakdown, "parent", "child", focus="red", weight="weight").collect()
+    assert {r.child for r in rows} == {"small", "mid", "large"}
+    assert all(r.parent_share == pytest.approx(0.4) for r in rows)
 
 
 def test_category_share_rules(spark):
@@ -73,24 +67,16 @@ def test_latest_per_key(spark):
     assert got == {1: (3, "c"), 2: (5, "x")}
 
 
-# Sample dimension labels: ten manufacturing processes and twenty-nine country codes.
-PROCESSES = ["ASSY", "FORGING", "MACHINING", "OEM_METAL", "OEM_NONMETAL", "CASTING",
-             "CHEMICAL", "CLADDING", "FABRICATION", "COATING"]
-COUNTRIES = ["CZ", "FR", "AE", "NG", "AR", "MY", "US", "BR", "AZ", "SA", "IN", "CN", "NO", "PL",
-             "ES", "NL", "KR", "SI", "AU", "BE", "CO", "CA", "IT", "GB", "SE", "AO", "DE", "MX", "SG"]
-
-
 def test_country_process_grid_shape(spark):
-    countries = spark.createDataFrame(list(enumerate(COUNTRIES)), "ord long, country string")
-    processes = spark.createDataFrame(list(enumerate(PROCESSES)), "ord long, process string")
-    grid = dimension_grid(countries.select("country"), processes.select("process"))
-    values = round_measures(with_uniform(grid, ["country", "process"], 0.5, 6, seed=1), ["value"])
+    countries = spark.createDataFrame([("XA",), ("XB",), ("XC",)], "country string")
+    processes = spark.createDataFrame([("BENDING",), ("DRAWING",)], "process string")
+    values = round_measures(with_uniform(dimension_grid(countries, processes), ["country", "process"], 0.5, 6, seed=1), ["value"])
     rows = values.collect()
-    assert len(rows) == 290
-    assert len({(r.country, r.process) for r in rows}) == 290
+    assert len(rows) == len({(r.country, r.process) for r in rows}) == 6
     assert all(0.5 <= r.value <= 6 and round(r.value, 2) == r.value for r in rows)
 
 
+
 def test_reshape_fifteen_draws(spark):
     draws = with_uniform(spark.range(15).withColumnRenamed("id", "idx").withColumn("g", F.lit(0)),
                          ["idx"], 0.5, 8, seed=3)

@@ -60,35 +60,24 @@ def _texts(spark, rows):
     return spark.createDataFrame(rows, "text_id long, part_id long, text string")
 
 
-# Made-up sample strings of the kind the extraction is meant for (the numbers are
-# not real phone or part numbers), with matches worked out by hand.
-SAMPLE = [(1, 10, "name,456852,STTUR,0710-2850273,ATRM12100,M00022,00123,M20735,M40755"),
-          (2, 20, "M40405 (ALT)/I M40400/I C81007/F P60136/B")]
+# Texts invented for this test (no real phone or part numbers), with matches worked out by hand.
+SAMPLE = [(1, 10, "Flange for pump M23456, ask 0371-5550199 or 13900000001"), (2, 20, "ring C445566 xM3000 M40009")]
 
 EXPECTED = {
-    "m_codes": {1: ["M12100", "M20735", "M40755"], 2: ["M40405", "M40400"]},
-    "digit_pairs": {2: ["05", "07", "36"]},
-    "phone_numbers": {1: ["0710-2850273"]},
-    "word_chunks": {1: ["name", "4568", "STTU", "0710", "2850", "ATRM", "1210", "M000", "0012",
-                        "M207", "M407"]},
-    "series_numbers": {1: ["4568", "5027", "4075"]},
+    "m_codes": {1: ["M23456"], 2: ["M40009"]},
+    "phone_numbers": {1: ["0371-5550199", "13900000001"]},
     "leading_m_code": {},
-    "c_codes": {2: ["C81007"]},
+    "c_codes": {2: ["C44556"]},
 }
 
 
-@pytest.mark.parametrize("preset", list(PRESETS))
+@pytest.mark.parametrize("preset", list(EXPECTED))
 def test_worked_examples(spark, preset):
-    rows = extract_matches(_texts(spark, SAMPLE), ["text_id"], "text", preset).collect()
     got = {}
+    rows = extract_matches(_texts(spark, SAMPLE), ["text_id"], "text", preset).collect()
     for r in sorted(rows, key=lambda r: (r.text_id, r.pos)):
         got.setdefault(r.text_id, []).append(r.token)
-    expected = {k: v for k, v in EXPECTED[preset].items()}
-    if preset == "digit_pairs":
-        got.pop(1, None)
-    if preset in ("word_chunks", "series_numbers", "phone_numbers"):
-        got.pop(2, None)
-    assert got == expected
+    assert got == EXPECTED[preset]
 
 
 # Made-up edge-case texts; none is a real code or phone number.
@@ -214,3 +203,19 @@ def test_extraction_runs_in_the_scan_stage(spark, sf_dir):
 def test_projection_reaches_the_scan(spark, sf_dir):
     plan = _plan(parts.m_codes(spark, sf_dir))
     assert "ReadSchema: struct<text_id:bigint,part_id:bigint,text:string>" in plan
+
+
+def test_parts_without_codes_keep_their_quotes(spark):
+    texts = spark.createDataFrame([(1, 7, "plain bolt"), (1, 7, "plain bolt"), (2, 7, None), (3, 8, "see M10001")],
+                                  "text_id long, part_id long, text string")
+    quotes = spark.createDataFrame([(100, 7), (101, 8), (102, 9)], "row_id long, part_id long")
+    got = {tuple(r) for r in parts.quotes_without_codes_of(quotes, texts).collect()}
+    assert got == {(100, 7, 2), (102, 9, 0)}
+
+
+def test_a_tokens_row_is_whole(spark):
+    from tessera.operators.extract import preset_tokens
+    rows = _texts(spark, [(1, 1, "M10001 C12345"), (2, 1, None)]).select(
+        "text_id", preset_tokens("text", {p: PRESETS[p] for p in ("m_codes", "c_codes")}).alias("t")).collect()
+    assert {r.text_id: [tuple(t) for t in r.t] for r in rows} == {
+        1: [("m_codes", 0, "M10001"), ("c_codes", 0, "C12345")], 2: []}

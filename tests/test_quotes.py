@@ -65,3 +65,15 @@ def test_cleanup_is_idempotent(spark, sf_dir):
     once = quotes.cleaned_sheet_of(sheet)
     assert once.schema == sheet.schema
     assert sorted(quotes.cleaned_sheet_of(once).collect()) == sorted(once.collect())
+
+
+def test_a_trailing_line_break_is_part_of_the_cell(spark):
+    from tessera.operators.cells import placeholder_census
+    from tessera.plans.quotes import validated_rows_of
+    cells = "row_id long, part_id long, part_number string, country string, process string, unit_cost string, lead_time_days string"
+    rows = spark.createDataFrame([(1, 1, "PN-1", "XA", "BENDING", "10\n", "3"), (2, 1, "PN-1", "XA", "BENDING", "10", "12\n")], cells)
+    lists = (spark.createDataFrame([("XA",)], "country string"), spark.createDataFrame([("BENDING",)], "process string"))
+    got = {r.row_id: r for r in validated_rows_of(rows, *lists).collect()}
+    assert got[1].reason == "unit_cost"
+    assert got[2].reason is None and got[2].lead_time_days is None
+    assert placeholder_census(spark.createDataFrame([(" \n",)], "c string")).first().near == 0

@@ -52,7 +52,7 @@ def test_upsert_order_and_split_independent(spark, scratch, sf_dir):
         assert assert_matches_sql(table, con, polls.RESPONSE_UPSERT_SQL) > 0
     again = upsert_latest(responses, forward, "response_id", "submitted_at")
     assert assert_matches_sql(again, con, polls.RESPONSE_UPSERT_SQL) > 0
-    assert len(committed_generations(spark, forward)) == 1
+    assert committed_generations(spark, forward)[-1][1] == current_generation(spark, forward)[0]
     # Re-bucketing keeps the content and records the new bucket count.
     rebucketed = upsert_latest(pieces[0], forward, "response_id", "submitted_at", buckets=5)
     assert assert_matches_sql(rebucketed, con, polls.RESPONSE_UPSERT_SQL) > 0
@@ -155,22 +155,25 @@ def test_stream_part_text_load_with_replays_and_restart(spark, scratch, scale):
     assert got.count() == texts.select("text_id").distinct().count()
 
 
-def test_token_table_markers_lead_each_file(spark, scratch, sf_dir):
-    import glob
-
-    import pyarrow.parquet as pq
+def test_token_table_completes_a_half_published_batch(spark, scratch, sf_dir):
     texts = read_table(spark, sf_dir, "part_texts")
-    target = scratch + "/tokens"
-    jobs.append_new_tokens(texts, target)
-    files = glob.glob(target + "/load_date=*/*.parquet")
-    assert files
-    for path in files:
-        nulls = pq.read_table(path, columns=["preset"]).column("preset").is_null().to_pylist()
-        assert nulls == sorted(nulls, reverse=True) and nulls[0]
-    markers = spark.read.parquet(target).where(F.col("preset").isNull())
-    assert markers.count() == texts.select("text_id").distinct().count()
-    plan = markers._jdf.queryExecution().executedPlan().toString()
-    assert "IsNull(preset)" in plan
+    whole, part = scratch + "/whole", scratch + "/part"
+    jobs.append_new_tokens(texts, whole)
+    # A crash while files are moved into place leaves some records without the others.
+    spark.read.parquet(whole).where("text_id % 2 = 0").write.partitionBy("load_date").parquet(part)
+    jobs.append_new_tokens(texts, part)
+    got, expected = jobs.read_tokens(spark, part), jobs.read_tokens(spark, whole)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+
+
+def test_a_replaced_table_stays_readable(spark, scratch):
+    from tessera.sources.snapshots import write_generation
+    first = write_generation(spark.range(5), scratch + "/t")
+    write_generation(spark.range(3), scratch + "/t")
+    assert first.count() == 5
+    write_generation(spark.range(2), scratch + "/t", keep_seconds=0)
+    assert len(committed_generations(spark, scratch + "/t")) == 1
 
 
 def test_stream_quote_cleanup_restart(spark, scratch, sf_dir):
