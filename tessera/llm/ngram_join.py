@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import LOWER_VALUES, components, long_id, mixed, stored, text_blocks, word_hashes
 from tessera.sources.tables import read_table
 
-# Texts compared with one another in a task, and fragments their n-grams are dealt to.
-TILE, WIDE = 256, 4
+# Small families share a tile of so many texts, larger ones are cut into runs of which two meet in
+# a task, and each text's n-grams are dealt to so many fragments.
+TILE, RUN, WIDE = 128, 1024, 4
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -151,18 +152,17 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, id_col
 
 def _similar_in_families(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets of each family."""
-    # A family in order of size is cut into runs of half a tile; every two runs that can link meet in a tile.
-    half = TILE // 2
+    # A family in order of size is cut into runs; every two runs that can link meet in a tile.
     place = F.row_number().over(Window.partitionBy("component").orderBy("size", "key")) - 1
-    runs = members.withColumn("run", F.floor(place / half))
+    runs = members.withColumn("run", F.floor(place / RUN))
     spans = runs.groupBy("component", "run").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count("*").alias("n"))
     other = spans.select(F.col("component").alias("of"), F.col("run").alias("next"), F.col("low").alias("least"), F.col("n").alias("m"))
     many = spans.join(other, F.expr(f"component = of and run <= next and high * 100 >= least * {percent}"))
-    # Families of less than a run share tiles: a pair is judged by its overlap alone, whoever meets it.
-    alone = (F.col("run") == F.col("next")) & (F.col("n") < half // 8)
+    # Small families share tiles: a pair is judged by its overlap alone, whoever meets it.
+    alone = (F.col("run") == F.col("next")) & (F.col("n") < TILE // 8)
     counted = many.agg(F.coalesce(F.sum(F.when(alone, F.col("n"))), F.lit(0))).first()[0]
-    shared = max(1, -(-counted // half))
-    tile = F.when((F.col("run") == 0) & (F.col("next") == 0) & (F.col("n") < half // 8), F.pmod(F.xxhash64("component"), F.lit(shared))) \
+    shared = max(1, -(-counted // TILE))
+    tile = F.when((F.col("run") == 0) & (F.col("next") == 0) & (F.col("n") < TILE // 8), F.pmod(F.xxhash64("component"), F.lit(shared))) \
         .otherwise(F.xxhash64("component", "run", "next"))
     tiles = many.select(F.col("component").alias("of"), tile.alias("tile"), F.explode(F.array_distinct(F.array("run", "next"))).alias("part"))
     seats = (runs.join(tiles, F.expr("component = of and run = part")).groupBy("key", "size", "text_key")
