@@ -29,7 +29,7 @@ def stored(df: DataFrame) -> DataFrame:
     costs its running tasks, not the steps before.
     """
     path = f"{shared_root(df.sparkSession)}/tessera-llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

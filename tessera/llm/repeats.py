@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import long_id, mixed, span_hashes, stored, text_blocks
@@ -114,11 +114,11 @@ def remove_repeats(documents: DataFrame, length: int = 200, inner: int = 64, id_
                 columns = [long_id(marks[new]), *(pa.array(c[new]) for c in (key, starts, counts, own))]
                 yield pa.RecordBatch.from_arrays(columns, ["mark", "key", "start", "starts", "again"])
 
-    runs = stored(docs.select("key", "text").mapInArrow(mark, "mark long, key long, start long, starts long, again boolean"))
+    runs = docs.select("key", "text").mapInArrow(mark, "mark long, key long, start long, starts long, again boolean")
     place = F.xxhash64("key", "start")
-    shared = (runs.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("again").alias("again"))
-              .where("low <> high or again").select("mark"))
-    wanted = runs.join(shared, "mark").groupBy("key").agg(F.collect_set(F.struct("mark", "start", "starts", "again")).alias("runs"))
+    same = Window.partitionBy("mark")
+    wanted = (runs.withColumn("place", place).withColumn("several", F.min("place").over(same) != F.max("place").over(same))
+              .withColumn("any", F.max("again").over(same)).where("several or any")).groupBy("key").agg(F.collect_set(F.struct("mark", "start", "starts", "again")).alias("runs"))
     whole = docs.select("id", "key").groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("one"))
     named = wanted.join(whole, "key").select(F.col("key").alias("of"), "one", "runs")
     found = stored(docs.join(named, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("one"))).select("key", "text", "runs"))
@@ -138,8 +138,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, inner: int = 64, id_
     # Copies of one run repeat as a whole; what must be sorted are marks with runs that differ.
     several = (pieces.groupBy("mark").agg(F.count("*").alias("kinds"), F.max("again").alias("again"))
                .where("kinds > 1 or again").select("mark"))
-    mixed_pieces = stored(pieces.join(several, "mark"))
-    total = mixed_pieces.agg(F.sum(F.length("piece"))).first()[0] or 0
+    differing = pieces.join(several, "mark")
+    total = differing.agg(F.sum(F.length("piece"))).first()[0] or 0
     shards = max(1, total // SHARD_BYTES)
 
     def sort(shard: pd.DataFrame) -> pd.DataFrame:
@@ -150,7 +150,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, inner: int = 64, id_
     part = F.xxhash64("mark", "piece").alias("part")
     copied = (pieces.where("times > 1").join(several, "mark", "left_anti")
               .select(part, F.expr("array(named_struct('start', 0L, 'end', cast(length(piece) AS long)))").alias("spans")))
-    repeated = (mixed_pieces.select(F.pmod(F.xxhash64("mark"), F.lit(shards)).alias("shard"), part, "piece", "times")
+    repeated = (differing.select(F.pmod(F.xxhash64("mark"), F.lit(shards)).alias("shard"), part, "piece", "times")
                 .groupBy("shard").applyInPandas(sort, "part long, spans array<struct<start:long,end:long>>")
                 .union(copied))
     spots = (cuts.select("key", "start", part).join(repeated, "part")
