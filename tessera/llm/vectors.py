@@ -22,7 +22,7 @@ from tessera.llm.common import components, stored
 from tessera.sources.tables import read_table
 
 # Vectors that a task compares with one another at most, and a block's coordinates.
-TILE, BLOCK = 4096, 8
+TILE, BLOCK = 1 << 15, 8
 
 
 def usable_vectors(embeddings: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int, str]:
