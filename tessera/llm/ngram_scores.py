@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def score_ngrams(documents: DataFrame, order: int = 2, id_col: str = "doc_id", t
                 ids = batch.column(0).slice(lo, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                     pa.array([bounds.tolist()], pa.list_(pa.int64())), pa.array([data.tobytes()], pa.binary()), pa.array([words])],
+                     pa.array([bounds.tolist()], pa.list_(pa.int64())), pa.array([zstandard.compress(data.tobytes())], pa.binary()), pa.array([words])],
                     ["block", "ids", "bounds", "data", "words"])
                 number += 1
 
@@ -72,7 +73,7 @@ def score_ngrams(documents: DataFrame, order: int = 2, id_col: str = "doc_id", t
     parts = max(1, -(-total // PARTITION_WORDS))
 
     def counted(row: dict) -> tuple:
-        grams, text, place = ngrams(np.frombuffer(row["data"], np.uint8), np.array(row["bounds"]), order)
+        grams, text, place = ngrams(np.frombuffer(zstandard.decompress(row["data"]), np.uint8), np.array(row["bounds"]), order)
         used = [place >= k for k in range(order)]
         found, index, counts = np.unique(np.concatenate([g[u] for g, u in zip(grams, used)]), return_inverse=True, return_counts=True)
         return found, index, counts, text, place, used
