@@ -58,14 +58,14 @@ def _induce(s: np.ndarray, rising: np.ndarray, seeds: np.ndarray) -> np.ndarray:
                     stop = first
                     kept = np.searchsorted(use, (stop - at) * sign)
                     before, keys, to = before[:kept], keys[:kept], to[:kept]
-                    run = max(16, 2 * abs(stop - at))
+                    run = max(16, abs(stop - at))
                 else:
-                    run *= 2
+                    run = min(2 * run, 4096)
                 array[to] = before
                 if len(keys):
                     np.add.at(free, keys, sign)
             else:
-                run *= 2
+                run = min(2 * run, 4096)
             at = stop
     return array[:n]
 
