@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,11 +185,11 @@ def _similar_in_families(texts: DataFrame, members: DataFrame, width: int, perce
         docs = np.repeat(np.arange(len(group)), [len(g) // 8 for g in group["grams"]])
         common = partial_overlaps(docs, grams, len(group))
         return pd.DataFrame({"tile": group["tile"].iloc[:1], "keys": [group["key"].to_numpy().tobytes()],
-                             "sizes": [group["size"].to_numpy().tobytes()], "common": [common.tobytes()]})
+                             "sizes": [group["size"].to_numpy().tobytes()], "common": [zstandard.compress(common.tobytes())]})
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         keys, sizes = (np.frombuffer(group[c].iloc[0], np.int64) for c in ("keys", "sizes"))
-        common = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in group["common"]).reshape(len(keys), -1)
+        common = sum(np.frombuffer(zstandard.decompress(c), np.int32).astype(np.int64) for c in group["common"]).reshape(len(keys), -1)
         similar = common * (100 + percent) >= percent * (sizes[:, None] + sizes)
         np.fill_diagonal(similar, True)
         # Keep what connects: every set to the smallest it reaches inside the tile.
