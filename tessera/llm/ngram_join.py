@@ -2,9 +2,10 @@
 
 N-grams are ordered by their hash.  Two sets that differ in at most ``d`` n-grams
 agree in at least one of ``d + 1`` fragments of that order, so texts that share no
-fragment can't link; those that do fall into families.  Inside a family the order is
-cut again, into a few wide fragments: each counts the partial overlaps of its texts
-on its own, and the sums over the fragments give every pair's exact overlap.
+fragment can't link.  Those that do are compared by parity bitmaps, which never
+overstate a difference; the pairs that stay join into families.  Inside a family the
+order is cut again, into a few wide fragments: each counts the partial overlaps of its
+texts on its own, and the sums over the fragments give every pair's exact overlap.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from tessera.sources.tables import read_table
 # Small families share a tile of so many texts, larger ones are cut into runs of which two meet in
 # a task, and each text's n-grams are dealt to so many fragments.
 TILE, RUN, WIDE = 128, 1024, 4
+# Bitmaps are compared in runs of so many.  A bitmap has at most so many bits: for still larger sets
+# it admits more pairs than it could, never fewer.
+SCREEN_RUN, MOST_BITS = 512, 1 << 16
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -76,6 +80,37 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """For each of at least two slots per n-gram, whether an odd number of n-grams falls into it."""
+    slots = min(MOST_BITS, max(64, 1 << int(2 * len(grams) - 1).bit_length()))
+    odd = np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(bits: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets can be similar: each slot whose parity differs stands for an n-gram that only one has."""
+    width = min(map(len, bits)) // 8
+    rows = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bits])
+    out = np.empty((len(rows), len(rows)), bool)
+    step = max(1, (1 << 21) // rows.size)
+    for lo in range(0, len(rows), step):
+        differ = np.bitwise_count(rows[lo:lo + step, None] ^ rows).sum(axis=2, dtype=np.int64)
+        differ = np.maximum(differ, np.abs(sizes[lo:lo + step, None] - sizes))
+        out[lo:lo + step] = differ * (100 + percent) <= (100 - percent) * (sizes[lo:lo + step, None] + sizes)
+    return out
+
+
+def lowest_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix with a true diagonal, the smallest row that links lead to."""
+    low = np.arange(len(linked))
+    while True:
+        new = np.where(linked, low, len(linked)).min(axis=1)
+        new = np.minimum(new, new[new])
+        if (new == low).all():
+            return low
+        low = new
+
+
 def partial_overlaps(docs: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
     """How many n-grams each two of ``size`` texts share, from pairs of text and n-gram."""
     counts = np.zeros((size, size), np.float32)
@@ -111,10 +146,11 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, id_col
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(g), set_key(g) if len(g) else None) for g in ngram_sets(batch.column(1), width)]
+            rows = [(len(g), set_key(g), parity_bits(g)) if len(g) else (0, None, None) for g in ngram_sets(batch.column(1), width)]
+            sizes, keys, bits = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([n for n, _ in rows], pa.int64()), pa.array([k for _, k in rows], pa.int64())],
-                ["id", "text_key", "size", "key"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary())],
+                ["id", "text_key", "size", "key", "bits"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -129,17 +165,14 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, id_col
             yield pa.RecordBatch.from_arrays([long_id(np.concatenate(signed)), pa.array(np.concatenate(keys))], ["part", "key"])
 
     described = stored(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        describe, f"id {id_type}, text_key long, size long, key long"))
-
-    # Star links from each fragment's smallest set to the others that have it.
-    held = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    stars = (texts.select("text").mapInArrow(sign, "part long, key long")
-             .withColumn("head", F.first("key").over(held)).where("key <> head")
-             .select(F.col("key").alias("a"), F.col("head").alias("b")).distinct())
-    families = stored(components(stars))
+        describe, f"id {id_type}, text_key long, size long, key long, bits binary"))
+
+    one = described.where("key is not null").groupBy("key").agg(
+        F.min("size").alias("size"), F.min("text_key").alias("text_key"), F.min("bits").alias("bits"))
+    sharing = _sharing_fragments(texts.select("text").mapInArrow(sign, "part long, key long"))
+    families = stored(components(_possible_links(stored(sharing.join(one.drop("text_key"), "key")), percent)))
     families = families.union(families.select("component", "component").distinct())
 
-    one = described.where("key is not null").groupBy("key").agg(F.min("size").alias("size"), F.min("text_key").alias("text_key"))
     members = one.join(families, one["key"] == families["node"]).select("key", "size", "text_key", "component")
     links = _similar_in_families(texts, stored(members), width, percent)
     groups = components(links)
@@ -151,6 +184,36 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, id_col
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("name", "id").alias("component_id"))
 
 
+def _sharing_fragments(signed: DataFrame) -> DataFrame:
+    """Rows ``crowd``, ``key``: the sets that agree in a fragment; fragments with the same sets are one crowd."""
+    part = Window.partitionBy("part")
+    once = signed.withColumn("before", F.lag("key").over(part.orderBy("key"))).where("before is null or before <> key")
+    return (once.withColumn("n", F.count("*").over(part)).withColumn("crowd", F.bit_xor(F.xxhash64("key")).over(part))
+            .where("n > 1").select("crowd", "key").distinct())
+
+
+def _possible_links(crowds: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all sets of a crowd whose bitmaps allow them to be similar."""
+    # Small crowds share a tile; a larger one is cut into runs, of which every two meet.
+    whole = Window.partitionBy("crowd")
+    tiles = max(1, crowds.count() // (4 * SCREEN_RUN))
+    runs = (crowds.withColumn("run", F.floor((F.row_number().over(whole.orderBy("size", "key")) - 1) / SCREEN_RUN))
+            .withColumn("last", F.max("run").over(whole))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last")))))
+    tile = F.when(F.col("last") == 0, F.pmod(F.xxhash64("crowd"), F.lit(tiles))).otherwise(
+        F.xxhash64("crowd", F.least("run", "other"), F.greatest("run", "other")))
+
+    def screen(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["crowd", "key"])
+        crowd, keys, sizes, bits = (group[c].to_numpy() for c in ("crowd", "key", "size", "bits"))
+        cuts = np.r_[0, np.flatnonzero(crowd[1:] != crowd[:-1]) + 1, len(crowd)]
+        head = np.concatenate([lo + lowest_reached(may_link(list(bits[lo:hi]), sizes[lo:hi], percent)) for lo, hi in zip(cuts[:-1], cuts[1:])])
+        return pd.DataFrame({"a": keys, "b": keys[head]})[keys != keys[head]].drop_duplicates()
+
+    return (runs.select(tile.alias("tile"), "crowd", "key", "size", "bits").groupBy("tile")
+            .applyInPandas(screen, "a long, b long").distinct())
+
+
 def _similar_in_families(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets of each family."""
     # A family in order of size is cut into runs; every two runs that can link meet in a tile.
@@ -193,13 +256,7 @@ def _similar_in_families(texts: DataFrame, members: DataFrame, width: int, perce
         similar = common * (100 + percent) >= percent * (sizes[:, None] + sizes)
         np.fill_diagonal(similar, True)
         # Keep what connects: every set to the smallest it reaches inside the tile.
-        low = np.arange(len(keys))
-        while True:
-            new = np.where(similar, low, len(keys)).min(axis=1)
-            new = np.minimum(new, new[new])
-            if (new == low).all():
-                break
-            low = new
+        low = lowest_reached(similar)
         return pd.DataFrame({"a": keys, "b": keys[low]})[low != np.arange(len(keys))]
 
     dealt = (texts.withColumn("of", F.xxhash64("text")).join(seats, F.col("of") == F.col("text_key"))
