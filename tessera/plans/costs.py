@@ -8,7 +8,7 @@ padded or cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_half_even
@@ -20,6 +20,8 @@ YEAR_WIDTH = 12
 QUANTILES = (0.1, 0.5, 0.9)
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Readings of a series that are repaired together; a longer series spreads over several tasks.
+REPAIR_BLOCK = 100_000
 
 
 def rounded_readings_of(readings: DataFrame) -> DataFrame:
@@ -68,6 +70,35 @@ def monthly_index_of(readings: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value")))
 
 
+def repaired_readings_of(readings: DataFrame, block: int = REPAIR_BLOCK) -> DataFrame:
+    """``point_id, series_id, seq, value, filled``: missing readings filled from their neighbours.
+
+    A gap is bridged by the straight line over ``seq`` between the nearest readings on
+    each side; before the first and after the last one, that reading holds.  A series
+    without any reading stays NULL.  Each block of a series looks for neighbours in its
+    own rows first, then in the edge readings of the blocks before and after it.
+    """
+    rows = readings.select("point_id", "series_id", "seq", "value", F.floor(F.col("seq") / block).alias("block"))
+    known = F.when(F.col("value").isNotNull(), F.struct("seq", "value"))
+    edges = rows.groupBy("series_id", "block").agg(F.min(known).alias("first"), F.max(known).alias("last"))
+    series = Window.partitionBy("series_id")
+    upto, beyond = Window.unboundedPreceding, -1
+    outside = edges.select(
+        F.col("series_id").alias("_series"), F.col("block").alias("_block"),
+        F.last("last", True).over(series.orderBy("block").rowsBetween(upto, beyond)).alias("left"),
+        F.last("first", True).over(series.orderBy(F.desc("block")).rowsBetween(upto, beyond)).alias("right"))
+    here = Window.partitionBy("series_id", "block")
+    near = rows.withColumns({"before": F.last(known, True).over(here.orderBy("seq")),
+                             "after": F.last(known, True).over(here.orderBy(F.desc("seq")))})
+    joined = near.join(outside, F.col("series_id").eqNullSafe(F.col("_series")) & F.col("block").eqNullSafe(F.col("_block")), "left")
+    a, b = F.coalesce("before", "left"), F.coalesce("after", "right")
+    way = F.try_divide(F.col("seq") - a["seq"], b["seq"] - a["seq"])
+    line = a["value"] + (b["value"] - a["value"]) * way
+    value = F.coalesce("value", line, a["value"], b["value"])
+    return joined.select("point_id", "series_id", "seq", value.alias("value"),
+                         (F.col("value").isNull() & value.isNotNull()).alias("filled"))
+
+
 def cost_quantiles_of(readings: DataFrame) -> DataFrame:
     """``process, readings, p10, p50, p90``: approximate quantiles of non-NULL readings.
 
@@ -100,6 +131,12 @@ def monthly_index(spark, data_dir):
     return monthly_index_of(_readings(spark, data_dir))
 
 
+def repaired_readings(spark, data_dir):
+    """Write the repaired series as a table and return it."""
+    return write_table(repaired_readings_of(_readings(spark, data_dir)),
+                       table_path(spark, "repaired_readings", data_dir, "table"))
+
+
 def cost_index_matrix(spark, data_dir):
     """Write the twelve-wide matrix and the quarantine list; return the matrix table."""
     readings = _readings(spark, data_dir)
@@ -156,3 +193,16 @@ SELECT country, process, date_trunc('month', measured_at)::DATE AS month, count(
        avg(value) AS mean_value
 FROM cost_series WHERE value IS NOT NULL GROUP BY ALL
 """
+
+REPAIRED_READINGS_SQL = """
+WITH known AS (SELECT series_id, seq, value FROM cost_series WHERE value IS NOT NULL),
+near AS (
+  SELECT c.*, a.seq AS s0, a.value AS v0, b.seq AS s1, b.value AS v1
+  FROM cost_series c ASOF LEFT JOIN known a ON c.series_id = a.series_id AND c.seq >= a.seq
+  ASOF LEFT JOIN known b ON c.series_id = b.series_id AND c.seq <= b.seq
+)
+SELECT point_id, series_id, seq,
+       coalesce(value, v0 + (v1 - v0) * (seq - s0) / nullif(s1 - s0, 0), v0, v1) AS value,
+       value IS NULL AND coalesce(v0, v1) IS NOT NULL AS filled
+FROM near
+"""
