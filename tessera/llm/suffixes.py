@@ -1,9 +1,9 @@
-"""Suffix arrays by induced sorting, in numpy.
+"""Suffix arrays by induced sorting.
 
-The classic induced sort fills the array one suffix at a time.  Here the scan goes
-in runs: all entries before the first place that the run itself would fill are
-final, so they can be induced from at once.  On text a run is about the square root
-of the array long, which keeps the sort linear with few Python steps.
+The classic induced sort fills the array one suffix at a time.  For the text itself the
+scan goes in runs: all entries before the first place that the run itself would fill are
+final, so numpy can induce from them at once.  The strings of names that the recursion
+sorts repeat themselves at short range, which cuts runs short; they are scanned plainly.
 """
 
 from __future__ import annotations
@@ -23,55 +23,68 @@ def _rank(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _induce(s: np.ndarray, rising: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _scan_runs(array: np.ndarray, s: np.ndarray, rising: np.ndarray, free: np.ndarray, falling: bool) -> None:
+    """Place suffixes from the one shorter, many entries at a time: good for the bytes of a text."""
+    n, sign = len(s), 1 if falling else -1
+    at, run = (0 if falling else n - 1), 64
+    while 0 <= at < n:
+        stop = min(at + run, n) if falling else max(at - run, -1)
+        part = array[at:stop] if falling else array[stop + 1:at + 1][::-1]
+        use = np.flatnonzero(part > 0)
+        before = part[use] - 1
+        wanted = rising[before] != falling
+        use, before = use[wanted], before[wanted]
+        keys = s[before]
+        run = min(2 * run, 4096)
+        if len(keys):
+            to = free[keys] + sign * _rank(keys)
+            first = int(to.min()) if falling else int(to.max())
+            if (first - stop) * sign < 0:
+                stop = first
+                kept = np.searchsorted(use, (stop - at) * sign)
+                before, keys, to = before[:kept], keys[:kept], to[:kept]
+                run = max(16, abs(stop - at))
+            array[to] = before
+            np.add.at(free, keys, sign)
+        at = stop
+
+
+def _scan_places(array: np.ndarray, s: np.ndarray, rising: np.ndarray, free: np.ndarray, falling: bool) -> None:
+    """The same one entry at a time: good for strings of names, where runs would be short."""
+    # The first symbol of the suffix one longer, or -1 if it is of the other kind or the place is empty.
+    longer = np.r_[-1, np.where(rising[:-1] != falling, s[:-1].astype(np.int64), -1), -1].tolist()
+    places, free, step = array.tolist(), free.tolist(), 1 if falling else -1
+    for start in places if falling else reversed(places):
+        symbol = longer[start]
+        if symbol >= 0:
+            places[free[symbol]] = start - 1
+            free[symbol] += step
+    array[:] = places
+
+
+def _induce(s: np.ndarray, rising: np.ndarray, seeds: np.ndarray, named: bool) -> np.ndarray:
     """Sort all suffixes from the order of ``seeds``, the suffixes that are smaller than both neighbours."""
-    n = len(s)
     ends = np.cumsum(np.bincount(s))
     if len(ends) <= 1 << 16:
         s = s.astype(np.uint16)  # numpy sorts these by counting
-    array = np.full(n + 1, -1)
-    if len(seeds):
-        back = seeds[::-1]
-        array[ends[s[back]] - 1 - _rank(s[back])] = back
-    for falling in (True, False):
-        free = np.r_[0, ends[:-1]] if falling else ends - 1
-        if falling:
-            array[free[s[-1]]] = n - 1
-            free[s[-1]] += 1
-        else:
-            held = array[:n]
-            held[(held >= 0) & rising[held]] = -1
-        sign = 1 if falling else -1
-        at, run = (0 if falling else n - 1), 64
-        while 0 <= at < n:
-            stop = min(at + run, n) if falling else max(at - run, -1)
-            part = array[at:stop] if falling else array[stop + 1:at + 1][::-1]
-            use = np.flatnonzero(part > 0)
-            before = part[use] - 1
-            wanted = rising[before] != falling
-            use, before = use[wanted], before[wanted]
-            keys = s[before]
-            to = free[keys] + sign * _rank(keys) if len(keys) else keys
-            if len(to):
-                first = int(to.min()) if falling else int(to.max())
-                if (first - stop) * sign < 0:
-                    stop = first
-                    kept = np.searchsorted(use, (stop - at) * sign)
-                    before, keys, to = before[:kept], keys[:kept], to[:kept]
-                    run = max(16, abs(stop - at))
-                else:
-                    run = min(2 * run, 4096)
-                array[to] = before
-                if len(keys):
-                    np.add.at(free, keys, sign)
-            else:
-                run = min(2 * run, 4096)
-            at = stop
-    return array[:n]
-
-
-def suffix_array(s: np.ndarray) -> np.ndarray:
-    """Starts of the suffixes of ``s`` (small whole numbers from 0) in order; the end sorts first."""
+    array = np.full(len(s), -1)
+    back = seeds[::-1]
+    array[ends[s[back]] - 1 - _rank(s[back])] = back
+    scan = _scan_places if named else _scan_runs
+    free = np.r_[0, ends[:-1]]
+    array[free[s[-1]]] = len(s) - 1
+    free[s[-1]] += 1
+    scan(array, s, rising, free, True)
+    array[(array >= 0) & rising[array]] = -1
+    scan(array, s, rising, ends - 1, False)
+    return array
+
+
+def suffix_array(s: np.ndarray, named: bool = False) -> np.ndarray:
+    """Starts of the suffixes of ``s`` (small whole numbers from 0) in order; the end sorts first.
+
+    ``named`` tells that the symbols are names of pieces of another string.
+    """
     n = len(s)
     if n < 2:
         return np.arange(n)
@@ -81,9 +94,9 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     rising = s[np.minimum(change + 1, n - 1)] > s[change]
     low = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     if len(low) < 2:
-        return _induce(s, rising, low)
+        return _induce(s, rising, low, named)
     # Sort the pieces between low points, name equal pieces alike, and sort the names' own suffixes.
-    order = _induce(s, rising, low)
+    order = _induce(s, rising, low, named)
     is_low = np.zeros(n, bool)
     is_low[low] = True
     order = order[is_low[order]]
@@ -103,8 +116,8 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     if names[-1] + 1 < len(low):
         reduced = np.empty(len(low), np.int64)
         reduced[index[order]] = names
-        order = low[suffix_array(reduced)]
-    return _induce(s, rising, order)
+        order = low[suffix_array(reduced, named=True)]
+    return _induce(s, rising, order, named)
 
 
 def common_prefixes(s: np.ndarray, order: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
