@@ -73,6 +73,23 @@ def close_pairs(x: np.ndarray, y: np.ndarray, block: slice, budget: float) -> It
             yield i[at:at + 100_000] + lo, j[at:at + 100_000]
 
 
+def joined(low: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``low``, each member's smallest fellow, after the groups of ``i`` and ``j`` are joined pair by pair.
+
+    Only a group's smallest member is given a new fellow, so all the others follow it.
+    """
+    while True:
+        a, b = low[i], low[j]
+        apart = a != b
+        if not apart.any():
+            return low
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        low = low.copy()
+        np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
+        while (low != low[low]).any():
+            low = low[low]
+
+
 def link_vectors(embeddings: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """One row per vector: id, ``n_links`` (other rows at ``cosine`` or nearer), ``component_id``, ``kept``.
@@ -141,16 +158,7 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.95, id_col: str = "vec
                 use = (apart <= np.array(budgets) + 1e-9).argmax(axis=1) == b
                 i, j = i[use], j[use]
                 links += np.bincount(i, times[j], len(x)).astype(np.int64) + np.bincount(j, times[i], len(x)).astype(np.int64)
-                while len(i):
-                    least = np.minimum(low[i], low[j])
-                    if (low[i] == least).all() and (low[j] == least).all():
-                        break
-                    for k in (low[i], low[j], i, j):
-                        np.minimum.at(low, k, least)
-                    low = low[low]
-        # Strips name their groups one after another; follow the names to the end.
-        while (low != low[low]).any():
-            low = low[low]
+                low = joined(low, i, j)
         keys = tile["key"].to_numpy()
         return pd.DataFrame({"key": keys, "links": links, "head": keys[low]})[(links > 0) | (low != np.arange(len(x)))]
 
