@@ -120,8 +120,10 @@ def remove_repeats(documents: DataFrame, length: int = 200, inner: int = 64, id_
     wanted = (runs.withColumn("place", place).withColumn("several", F.min("place").over(same) != F.max("place").over(same))
               .withColumn("any", F.max("again").over(same)).where("several or any")).groupBy("key").agg(F.collect_set(F.struct("mark", "start", "starts", "again")).alias("runs"))
     whole = docs.select("id", "key").groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("one"))
-    named = wanted.join(whole, "key").select(F.col("key").alias("of"), "one", "runs")
-    found = stored(docs.join(named, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("one"))).select("key", "text", "runs"))
+    named = wanted.join(whole, "key").select(F.col("key").alias("of"), "one", "copies", "runs")
+    found = stored(docs.join(named, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("one"))).select("key", "text", "copies", "runs"))
+    # Texts with copies go whole, below; only the others, one row each, need their own spans.
+    single = found.where("copies = 1")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each run's bytes; with them its place, or the bytes alone."""
@@ -133,8 +135,11 @@ def remove_repeats(documents: DataFrame, length: int = 200, inner: int = 64, id_
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.bool_()),
                                                   pa.array(columns[4], pa.binary())], ["mark", "key", "start", "again", "piece"])
 
-    cuts = found.select("key", F.col("text").cast("binary"), "runs").mapInArrow(cut, "mark long, key long, start long, again boolean, piece binary")
-    pieces = stored(cuts.groupBy("mark", "piece").agg(F.count("*").alias("times"), F.max("again").alias("again")))
+    def cuts(texts: DataFrame) -> DataFrame:
+        return texts.select("key", F.col("text").cast("binary"), "runs").mapInArrow(
+            cut, "mark long, key long, start long, again boolean, piece binary")
+
+    pieces = stored(cuts(found).groupBy("mark", "piece").agg(F.count("*").alias("times"), F.max("again").alias("again")))
     # Copies of one run repeat as a whole; what must be sorted are marks with runs that differ.
     several = (pieces.groupBy("mark").agg(F.count("*").alias("kinds"), F.max("again").alias("again"))
                .where("kinds > 1 or again").select("mark"))
@@ -153,7 +158,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, inner: int = 64, id_
     repeated = (differing.select(F.pmod(F.xxhash64("mark"), F.lit(shards)).alias("shard"), part, "piece", "times")
                 .groupBy("shard").applyInPandas(sort, "part long, spans array<struct<start:long,end:long>>")
                 .union(copied))
-    spots = (cuts.select("key", "start", part).join(repeated, "part")
+    spots = (cuts(single).select("key", "start", part).join(repeated, "part")
              .groupBy("key").agg(F.flatten(F.collect_list(F.expr(
                  "transform(spans, s -> named_struct('start', s.start + start, 'end', s.end + start))"))).alias("spans")))
 
@@ -170,7 +175,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, inner: int = 64, id_
                 kinds = (pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "spans", "kept"])
 
-    changed = (found.select(F.col("key").alias("of"), F.col("text").cast("binary")).join(spots, F.col("of") == F.col("key"))
+    changed = (single.select(F.col("key").alias("of"), F.col("text").cast("binary")).join(spots, F.col("of") == F.col("key"))
                .select("of", "text", "spans").mapInArrow(remove, "of long, spans array<struct<start:long,end:long>>, kept string"))
     # A text with a copy of its own goes whole, if it is long enough.
     size = F.octet_length("text").cast("long")
