@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import LOWER_VALUES, mixed, stored, text_blocks, word_hashes
 from tessera.sources.tables import read_table
 
-BLOCK_BYTES, PARTITION_WORDS, BACKOFF = 4 << 20, 1 << 21, 0.4
+BLOCK_BYTES, PARTITION_NGRAMS, BACKOFF = 4 << 20, 1 << 22, 0.4
 
 
 def ngrams(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -70,7 +70,7 @@ def score_ngrams(documents: DataFrame, order: int = 2, id_col: str = "doc_id", t
     blocks = stored(documents.select(id_col, text_col).mapInArrow(
         gather, f"block long, ids array<{id_type}>, bounds array<long>, data binary, words long"))
     total = blocks.agg(F.sum("words")).first()[0] or 0
-    parts = max(1, -(-total // PARTITION_WORDS))
+    parts = max(1, -(-total * order // PARTITION_NGRAMS))
 
     def counted(row: dict) -> tuple:
         grams, text, place = ngrams(np.frombuffer(zstandard.decompress(row["data"]), np.uint8), np.array(row["bounds"]), order)
@@ -130,5 +130,5 @@ def score_ngrams(documents: DataFrame, order: int = 2, id_col: str = "doc_id", t
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the rest of ``documents`` predicts each document, word by word."""
-    return score_ngrams(read_table(spark, data_dir, "documents"))
+    """How well the rest of ``documents`` predicts each document, each word by up to four words before it."""
+    return score_ngrams(read_table(spark, data_dir, "documents"), order=5)
