@@ -218,8 +218,10 @@ def mine_negatives(embeddings: DataFrame, anchors: Column, positives: int = 5, n
 
         columns = ["id", "label", "vector", "norm", "angles", "scores"]
         there = placed.withColumn("scores", F.array().cast("array<long>")).select("tile", F.lit(0).alias("asks"), *columns)
-        # A tile's candidates come first, then any number of anchors, a batch at a time.
-        return (there.union(asks.select("tile", F.lit(1), *columns)).repartition("tile").sortWithinPartitions("tile", "asks")
+        # A tile's candidates come first, then any number of anchors, a batch at a time.  The number of tasks is given,
+        # as tiles take long for their size and would otherwise be put together.
+        tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (there.union(asks.select("tile", F.lit(1), *columns)).repartition(tasks, "tile").sortWithinPartitions("tile", "asks")
                 .mapInArrow(search, "anchor long, of long, id long, score long"))
 
     def best(found: DataFrame, count: int) -> DataFrame:
