@@ -23,8 +23,9 @@ GROUPS, DRAWS, AT_ONCE = 4096, 4000, 250
 def redrawn_shares(weights: np.ndarray, seed: int, draws: int = DRAWS) -> np.ndarray:
     """Each column's share of the total in polls whose rows are drawn from ``weights``; those without weight are left out."""
     random, rows = np.random.default_rng(seed), len(weights)
-    drawn = np.concatenate([random.multinomial(rows, np.full(rows, 1 / rows), min(AT_ONCE, draws - lo)) @ weights
-                            for lo in range(0, draws, AT_ONCE)])
+    polls = np.arange(AT_ONCE)[:, None] * rows
+    times = lambda: np.bincount((random.integers(0, rows, (AT_ONCE, rows)) + polls).ravel(), minlength=AT_ONCE * rows).reshape(AT_ONCE, rows)
+    drawn = np.concatenate([times() @ weights for _ in range(draws // AT_ONCE)])
     drawn = drawn[drawn.sum(axis=1) > 0]
     return drawn / drawn.sum(axis=1, keepdims=True)
 
@@ -61,7 +62,9 @@ def share_intervals_of(responses: DataFrame, groups: int = GROUPS) -> DataFrame:
         return pd.DataFrame({"poll_id": poll["poll_id"].iloc[0], "answer": [a or None for a in answers], "responses": counts,
                              "share": share, "low": low, "high": high})
 
-    out = sums.groupBy("poll_id").applyInPandas(
+    # The number of tasks is given, as polls take long for their size and would otherwise be put together.
+    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = sums.repartition(tasks, "poll_id").groupBy("poll_id").applyInPandas(
         bounds, "poll_id long, answer string, responses long, share double, low double, high double")
     known = lambda c: F.when(~F.isnan(c), F.col(c)).alias(c)
     return out.select("poll_id", "answer", "responses", known("share"), known("low"), known("high"))
