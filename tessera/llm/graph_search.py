@@ -9,6 +9,7 @@ every shard's graph in blocks and the best of all shards are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import stored
-from tessera.llm.vectors import unit, usable_vectors
+from tessera.llm.vectors import by_length, unit, usable_vectors
 from tessera.sources.tables import read_table
 
 SHARD, QUERY_BLOCK = 8192, 512
@@ -126,12 +127,16 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, id_col: str = "
 
     Columns ``query_id``, ``rank`` from 1, the id and ``score``, the cosine in double precision; ties
     go to the smaller id.  A query's own id is no candidate, and equal rows count once.  Rows without
-    an id and vectors that are null, zero, of another length than most or not finite take no part.
+    an id and vectors that are null, zero or not finite take no part; vectors of different lengths don't meet.
     Equal vectors are one node of the graph, and give up to ``k + 1`` of their smallest ids.
     """
-    rows, size, kind = usable_vectors(embeddings.withColumn("_query", F.coalesce(is_query, F.lit(False)))
-                                      .select(F.struct(F.col(id_col).alias("id"), F.col("_query").alias("query")).alias("both"),
-                                              F.col(vector_col).alias("vector")), "both", "vector")
+    both = F.struct(F.col(id_col).alias("id"), F.coalesce(is_query, F.lit(False)).alias("query")).alias("both")
+    rows = embeddings.select(both, F.col(vector_col).alias("vector"))
+    return reduce(DataFrame.union, (_nearest(some, k) for some in by_length(rows, "vector"))).withColumnRenamed("id", id_col)
+
+
+def _nearest(embeddings: DataFrame, k: int) -> DataFrame:
+    rows, size, kind = usable_vectors(embeddings, "both", "vector")
     rows = stored(rows.where("vector is not null and id.id is not null").select("id.id", "id.query", "vector").distinct())
     id_type = dict(rows.dtypes)["id"]
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -173,7 +178,7 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, id_col: str = "
              .mapInArrow(search, f"query_id {id_type}, id {id_type}, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(id_col), "score")
+        "query_id", "rank", "id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

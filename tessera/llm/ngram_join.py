@@ -111,6 +111,19 @@ def lowest_reached(linked: np.ndarray) -> np.ndarray:
         low = new
 
 
+def joined_groups(group: np.ndarray, head: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` groups the smallest one it is joined to, where each member is joined to its ``head``."""
+    low = np.arange(count)
+    while True:
+        new = low.copy()
+        a, b = low[group], low[group[head]]
+        np.minimum.at(new, np.maximum(a, b), np.minimum(a, b))
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
 def partial_overlaps(docs: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
     """How many n-grams each two of ``size`` texts share, from pairs of text and n-gram."""
     counts = np.zeros((size, size), np.float32)
@@ -193,25 +206,52 @@ def _sharing_fragments(signed: DataFrame) -> DataFrame:
 
 
 def _possible_links(crowds: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all sets of a crowd whose bitmaps allow them to be similar."""
-    # Small crowds share a tile; a larger one is cut into runs, of which every two meet.
-    whole = Window.partitionBy("crowd")
+    """Links (``a``, ``b``) that connect all sets of a crowd whose bitmaps allow them to be similar.
+
+    In a large crowd every set is first compared with one of them.  Those that may be similar to it are one group;
+    only the others go on, to be compared with all sets of the crowd, a run of each at a time.
+    """
+    sizes = crowds.groupBy("crowd").agg(F.count("*").alias("n"), F.min_by(F.struct("key", "size", "bits"), F.xxhash64("key")).alias("first"))
+    large = sizes.where(F.col("n") > SCREEN_RUN)
+    small = crowds.join(large.select("crowd"), "crowd", "left_anti")
     tiles = max(1, crowds.count() // (4 * SCREEN_RUN))
-    runs = (crowds.withColumn("run", F.floor((F.row_number().over(whole.orderBy("size", "key")) - 1) / SCREEN_RUN))
-            .withColumn("last", F.max("run").over(whole))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last")))))
-    tile = F.when(F.col("last") == 0, F.pmod(F.xxhash64("crowd"), F.lit(tiles))).otherwise(
-        F.xxhash64("crowd", F.least("run", "other"), F.greatest("run", "other")))
-
-    def screen(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["crowd", "key"])
-        crowd, keys, sizes, bits = (group[c].to_numpy() for c in ("crowd", "key", "size", "bits"))
-        cuts = np.r_[0, np.flatnonzero(crowd[1:] != crowd[:-1]) + 1, len(crowd)]
-        head = np.concatenate([lo + lowest_reached(may_link(list(bits[lo:hi]), sizes[lo:hi], percent)) for lo, hi in zip(cuts[:-1], cuts[1:])])
-        return pd.DataFrame({"a": keys, "b": keys[head]})[keys != keys[head]].drop_duplicates()
 
-    return (runs.select(tile.alias("tile"), "crowd", "key", "size", "bits").groupBy("tile")
-            .applyInPandas(screen, "a long, b long").distinct())
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("key", "size", "bits", "first")]
+            group = [first["key"] if may_link([bits, first["bits"]], np.array([size, first["size"]]), percent)[0, 1] else key
+                     for key, size, bits, first in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("crowd", "key", "size", "bits")), pa.array(group, pa.int64()),
+                                              pa.array([f["key"] for f in columns[3]], pa.int64())],
+                                             ["crowd", "key", "size", "bits", "group", "first"])
+
+    kinds = "crowd long, key long, size long, bits binary, group long"
+    compared = stored(crowds.join(large, "crowd").select("crowd", "key", "size", "bits", "first").mapInArrow(compare, kinds + ", first long"))
+    left = F.col("group") != F.col("first")
+    place = lambda: F.floor((F.row_number().over(Window.partitionBy("crowd").orderBy("size", "key")) - 1) / SCREEN_RUN)
+    others, every = compared.where(left).withColumn("run", place()), compared.withColumn("run", place())
+    last = lambda df, name: df.groupBy("crowd").agg(F.max("run").alias(name))
+    meeting = last(others, "runs_left").join(last(every, "runs"), "crowd")
+    tile = lambda one, two: F.xxhash64("crowd", one, two).alias("tile")
+    columns = ("crowd", "key", "size", "bits", "group")
+    seats = (others.join(meeting, "crowd").withColumn("with", F.explode(F.sequence(F.lit(0), "runs"))).select(tile("run", "with"), *columns)
+             .union(every.join(meeting, "crowd").withColumn("with", F.explode(F.sequence(F.lit(0), "runs_left"))).select(tile("with", "run"), *columns))
+             .union(small.select(F.pmod(F.xxhash64("crowd"), F.lit(tiles)), "crowd", "key", "size", "bits", "key")))
+
+    def screen(rows: pd.DataFrame) -> pd.DataFrame:
+        """One link for every two groups that the tile's sets may join."""
+        rows = rows.drop_duplicates(["crowd", "key"]).sort_values(["crowd", "key"])
+        crowd, groups, sizes, bits = (rows[c].to_numpy() for c in ("crowd", "group", "size", "bits"))
+        cuts = np.r_[0, np.flatnonzero(crowd[1:] != crowd[:-1]) + 1, len(crowd)]
+        links = []
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            names, own = np.unique(groups[lo:hi], return_inverse=True)
+            low = joined_groups(own, lowest_reached(may_link(list(bits[lo:hi]), sizes[lo:hi], percent)), len(names))
+            links.append(np.c_[names, names[low]][low != np.arange(len(names))])
+        return pd.DataFrame(np.concatenate(links), columns=["a", "b"]).drop_duplicates()
+
+    found = seats.groupBy("tile").applyInPandas(screen, "a long, b long")
+    return found.union(compared.where("key <> group").select("key", "group")).distinct()
 
 
 def _similar_in_families(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ from tessera.sources.tables import read_table
 
 # Words whose ids a Python worker remembers.
 REMEMBERED = 300_000
+# The fast encoder gives up on white space of a million characters.
+_LONG_BLANK = re.compile(r"\s{50000}")
 
 
 class _Words(dict):
@@ -70,7 +73,7 @@ class Encoder:
             self.words = _Words(self.encode)
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word or any(s in text for s in self.special):
+        if not self.by_word or any(s in text for s in self.special) or (len(text) >= 50_000 and _LONG_BLANK.search(text)):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if "  " in text or text[-1:].isspace():
             return self.encode(text)

@@ -62,8 +62,10 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     s += 1
     s[firsts[1:] - 1] = 0
     before, common = common_prefixes(np.where(s > 0, s - 1, 0), suffix_array(s), length)
+    # A piece's end reads like a zero byte, so only strings that lie in their pieces as a whole count.
+    whole = np.repeat(firsts[1:], np.diff(firsts)) - np.arange(len(s)) > length
     twice = np.zeros(len(s), bool)
-    here = np.flatnonzero(common >= length)
+    here = np.flatnonzero((common >= length) & whole & whole[before])
     twice[here] = twice[before[here]] = True
     return [twice[a:a + len(p) - length + 1] for a, p in zip(firsts, pieces)]
 

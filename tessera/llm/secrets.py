@@ -22,6 +22,9 @@ BASE_KINDS = (
 LOOSE_KIND = ("owned", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
                        r"[A-Za-z0-9+/_=-]{24,}", 0, 24)
 
+# Matches of a text that are gathered at once.
+RUN = 256
+
 
 def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Array of (start, kind, end, value) of a pattern's matches whose value is long enough.
@@ -31,7 +34,7 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Co
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), values.alias("value"))
-    empty = F.expr("named_struct('at', 0, 'spans', cast(array() AS array<struct<start:int,kind:string,end:int,value:string>>))")
+    empty = F.expr("cast(array() AS array<struct<start:int,kind:string,end:int,value:string>>)")
 
     def step(held: Column, part: Column) -> Column:
         start = held["at"] + F.length(part["gap"])
@@ -40,7 +43,14 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Co
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(held["spans"], F.array(span)))
                         .otherwise(held["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, step, lambda held: held["spans"])).otherwise(empty["spans"])
+    def run(held: Column, number: Column) -> Column:
+        """Matches are gathered in runs, as adding to a list copies it; the runs are joined once."""
+        done = F.aggregate(F.slice(held["parts"], number * RUN + 1, F.lit(RUN)), F.struct(held["at"].alias("at"), empty.alias("spans")), step)
+        return F.struct(done["at"].alias("at"), F.concat(held["runs"], F.array(done["spans"])).alias("runs"), held["parts"].alias("parts"))
+
+    runs = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN).cast("int"))
+    start = F.struct(F.lit(0).alias("at"), F.array(empty).alias("runs"), parts.alias("parts"))
+    return F.when(text.rlike(pattern), F.aggregate(runs, start, run, lambda held: F.flatten(held["runs"]))).otherwise(empty)
 
 
 def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
@@ -85,21 +95,22 @@ def mask_live(documents: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Takes the options of ``find_secrets``.  Spans that overlap get one mask; columns and rows are kept.
     """
     live = F.filter("spans", lambda s: s["live"])
-    found = (find_secrets(documents, id_col, text_col, **options).where(F.size(live) > 0)
-             .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-             .agg(F.flatten(F.collect_set(live)).alias("_live")))
-    text = F.col(text_col)
+    found = (find_secrets(documents, id_col, text_col, **options).where(F.size(live) > 0).groupBy("id", "text_key")
+             .agg(F.flatten(F.collect_set(live)).alias("live")))
+    # The row is kept as one column, so that no name of its own can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("of"), F.col(text_col).alias("text"))
+    text = F.col("text")
 
     def write(held: Column, span: Column) -> Column:
         gap = F.substring(text, held["at"] + 1, span["start"] - held["at"])
         return F.when(span["start"] >= held["at"], F.struct(span["end"].alias("at"), F.concat(held["text"], gap, F.lit(mask)).alias("text"))) \
             .otherwise(F.struct(F.greatest(held["at"], span["end"]).alias("at"), held["text"].alias("text")))
 
-    masked = F.aggregate(F.sort_array("_live"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), write,
+    masked = F.aggregate(F.sort_array("live"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), write,
                          lambda held: F.concat(held["text"], F.substring(text, held["at"] + 1, F.length(text))))
-    new = F.when(F.col("_live").isNotNull(), masked).otherwise(text)
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
-    return documents.join(found, same, "left").select(*(new.alias(c) if c == text_col else F.col(c) for c in documents.columns))
+    new = F.when(F.col("live").isNotNull(), masked).otherwise(text)
+    same = F.col("of").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key"))
+    return rows.join(found, same, "left").select(*(new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in documents.columns))
 
 
 def joined(spans: Column) -> Column:

@@ -12,8 +12,8 @@ from tessera.sources.tables import read_table
 
 # Verdict, host, path prefix.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-# Spread ``rounds`` steps: what is left after 12 steps of 0.85 moves no host by more than 0.15 of its score.
-DAMPING, ROUNDS = 0.85, 12
+# Scores add up to 1; they are spread until a step changes them by less than this in total, some steps at a time.
+DAMPING, SETTLED, STEPS = 0.85, 1e-4, 5
 
 
 def host_of(url: Column) -> Column:
@@ -55,7 +55,7 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return reduce(DataFrame.union, (counted, up, down)).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Personalised PageRank per host: ``trust`` follows links from trusted seeds, ``distrust`` runs
     against them from blocked seeds.
 
@@ -71,12 +71,20 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, r
                                 .alias("kind", "score")).where("score > 0"))
     base = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
     rank = start.select("kind", "host", "score")
-    for i in range(rounds):
-        moved = (rank.join(moves, F.expr("kind = walk and host = src"))
-                 .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("part") * damping).alias("score")))
-        rank = moved.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % 4 == 3:
-            rank = stored(rank)
+    step = lambda rank: (
+        rank.join(moves, F.expr("kind = walk and host = src"))
+            .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"))
+            .union(base).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+    change = 1.0
+    while change >= settled:
+        for _ in range(STEPS - 1):
+            rank = step(rank)
+        # The last of some steps is compared with the one before, and written with it.
+        both = rank.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before")).union(
+            step(rank).select("kind", "host", "score", F.lit(0.0)))
+        rank = stored(both.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        change = rank.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        rank = rank.drop("before")
     return rank.groupBy("host").agg(*(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k)
                                       for k in ("trust", "distrust")))
 

@@ -9,7 +9,7 @@ within that budget, and pairs that any block finds are checked on the whole vect
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,15 +25,25 @@ from tessera.sources.tables import read_table
 TILE, BLOCK = 1 << 15, 8
 
 
+def by_length(embeddings: DataFrame, vector_col: str) -> list[DataFrame]:
+    """The rows of each vector length; rows without a vector are with the most common one.
+
+    A table has a few lengths, one for each model that made its vectors.
+    """
+    size = F.coalesce(F.size(vector_col), F.lit(-1))
+    counts = embeddings.where(size > 0).groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").collect()
+    others = [r["size"] for r in counts[1:]]
+    return [embeddings.where(~size.isin(others))] + [embeddings.where(size == n) for n in others]
+
+
 def usable_vectors(embeddings: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int, str]:
     """Rows ``id``, ``vector`` (its numbers as bytes, or null), the vectors' length and number type.
 
-    Null where the vector is null, zero, of another length than most, or holds a null
-    or a number that is not finite.
+    All vectors have one length.  Null where the vector is null, empty, zero, or holds a null or a number that is not finite.
     """
     kind = "<f4" if dict(embeddings.dtypes)[vector_col] == "array<float>" else "<f8"
     rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    size = rows.where("size(vector) > 0").agg(F.mode(F.size("vector"))).first()[0] or 1
+    size = rows.where("size(vector) > 0").agg(F.max(F.size("vector"))).first()[0] or 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,10 +105,14 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.95, id_col: str = "vec
     """One row per vector: id, ``n_links`` (other rows at ``cosine`` or nearer), ``component_id``, ``kept``.
 
     ``component_id`` is the smallest id that links reach and ``kept`` marks the row with that id.
-    Vectors that are null, zero, of another length than most, or hold nulls or numbers that
-    aren't finite link with nothing.  Equal vectors are compared once and counted as often
+    Vectors that are null, zero, or hold nulls or numbers that aren't finite link with nothing, nor
+    do vectors of different lengths.  Equal vectors are compared once and counted as often
     as they come; an empty table gives no rows.
     """
+    return reduce(DataFrame.union, (_link(rows, cosine, id_col, vector_col) for rows in by_length(embeddings, vector_col)))
+
+
+def _link(embeddings: DataFrame, cosine: float, id_col: str, vector_col: str) -> DataFrame:
     rows, size, kind = usable_vectors(embeddings, id_col, vector_col)
     rows = stored(rows.withColumn("key", F.xxhash64("vector")))
     distinct = rows.where("vector is not null").groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("times"))
