@@ -21,4 +21,4 @@ daily counts drop resent copies inside each task with an Arrow-batched
 map-side combine of its own.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

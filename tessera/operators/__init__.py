@@ -7,11 +7,11 @@ from tessera.operators.grid import dimension_grid, round_measures, to_matrix, wi
 from tessera.operators.latest import latest_per_key
 from tessera.operators.shares import (
     category_share, cumulative_bands, drilldown_share, group_total, percent_labels)
-from tessera.operators.upsert import read_latest, upsert_latest
+from tessera.operators.upsert import upsert_latest
 
 __all__ = [
     "placeholder_census", "replace_cells", "drop_local_copies", "extract_matches", "extract_presets",
     "dimension_grid", "round_measures", "to_matrix", "with_uniform", "latest_per_key",
     "category_share", "cumulative_bands", "drilldown_share", "group_total", "percent_labels",
-    "read_latest", "upsert_latest",
+    "upsert_latest",
 ]

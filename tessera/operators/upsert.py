@@ -2,107 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from tessera.operators.latest import latest_per_key
-from tessera.sources.snapshots import (
-    append_to_generation, current_generation, generation_jobs, read_bucketed, write_generation)
-
-# An upserted table is compacted once the bytes appended since it was last
-# written reach this fraction of it: a merge then writes at most about five
-# times its own reduced batch, amortised.  The append limit bounds the files a
-# bucket holds; a stream whose batches are tiny next to the table should use a
-# longer trigger interval (or a higher limit), or compactions come by count
-# rather than by size.
-MAX_APPENDED_FRACTION = 0.25
-MAX_APPENDS = 64
-
+from tessera.sources.snapshots import read_current, write_generation
 
-def upsert_latest(updates: DataFrame, root: str, key: str, order: str,
-                  buckets: int | None = None,
-                  max_appended_fraction: float = MAX_APPENDED_FRACTION,
-                  max_appends: int = MAX_APPENDS) -> DataFrame:
-    """Merge ``updates`` into the table at ``root``; a row wins only if its ``order`` is later.
 
-    Rows tied on ``(key, order)`` must be identical, which makes the merge
-    commutative and idempotent: batches can arrive in any order, be split any
-    way, or be merged twice after a restart, and the table ends the same.
+def upsert_latest(updates: DataFrame, root: str, key: str, order: str) -> DataFrame:
+    """Merge ``updates`` into the table at ``root`` and return it; a row wins only if its ``order`` is later.
 
-    Layout (merge on read): the table is a generation bucketed on ``key``.  A
-    merge reduces the batch to its latest row per key (each task combines its
-    own rows first, so a key resent a million times stays cheap), hashes it into
-    the table's buckets and appends it as more bucket files, without reading or
-    rewriting the stored rows.  Readers (:func:`read_latest`) take the latest
-    row per key bucket by bucket, with no shuffle.  Once the appended rows reach
-    ``max_appended_fraction`` of the table, or after ``max_appends`` appends, the
-    merge compacts: it writes the latest rows as the next generation, again
-    bucket by bucket with no shuffle.
-
-    ``buckets``: the table keeps the count it was created with; a new table
-    takes the session's ``spark.sql.shuffle.partitions``.  Passing a different
-    count re-buckets the table once (one full shuffle), for a table that has
-    outgrown its buckets.  Each merge writes one file per non-empty bucket, so
-    merge batches of many rows per bucket.  Returns the table's current rows.
-
-    One writer at a time: two merges into the same table at once could both
-    compact it into the same next generation.  Readers may run at any time;
-    they see the last committed generation and its committed appends.
+    Rows tied on ``(key, order)`` must be identical.  So batches can arrive in any order, be split any way,
+    or be merged twice after a restart, and the table ends the same.  Stored and new rows are reduced to the
+    latest per key in one job, whose result becomes the table's next version; read it with ``read_current``.
+    One writer at a time; readers may run at any time.
     """
-    spark = updates.sparkSession
-    cols = updates.columns
-    current = current_generation(spark, root)
-    stored_buckets = current[1] if current else None
-    if buckets is None:
-        buckets = stored_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = latest_per_key(updates, key, order).select(*cols)
-    if current is None:
-        write_generation(incoming.repartition(buckets, key), root, bucket_by=key, buckets=buckets)
-    elif stored_buckets != buckets:
-        stored = spark.read.schema(updates.schema).parquet(current[0]).select(*cols)
-        merged = latest_per_key(stored.unionByName(incoming), key, order).select(*cols)
-        write_generation(merged.repartition(buckets, key), root, bucket_by=key, buckets=buckets)
-    else:
-        append_to_generation(incoming.repartition(buckets, key), current[0], key, buckets)
-        jobs = generation_jobs(spark, current[0])
-        appended = sum(size for _, size in jobs[1:])
-        # An empty table or batch may have written no data file at all.
-        if len(jobs) > 1 and (len(jobs) - 1 >= max_appends
-                              or appended >= max_appended_fraction * jobs[0][1]):
-            compact(spark, root, updates.schema, key, order)
-    return read_latest(spark, root, updates.schema, key, order)
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: str,
-                order: str, columns: Sequence[str] | None = None) -> DataFrame | None:
-    """The current rows of an upserted table (one per key), or None when there is none.
-
-    A generation written in one job holds one row per key and is read as is;
-    one with appended files is reduced to the latest row per key inside each
-    bucket, which needs no shuffle.  ``columns`` limits the result to ``key``,
-    ``order`` and those columns; pass it when only a few are needed, as the
-    reduction carries every selected column and so keeps the scan from pruning
-    the others.
-    """
-    current = current_generation(spark, root)
-    if current is None:
-        return None
-    path, buckets = current
-    names = schema.fieldNames() if columns is None else \
-        [key, order, *[c for c in columns if c not in (key, order)]]
-    if buckets is None:
-        return spark.read.schema(schema).parquet(path).select(*names)
-    table, _ = read_bucketed(spark, path, schema, key, buckets)
-    table = table.select(*names)
-    if len(generation_jobs(spark, path)) <= 1:
-        return table
-    return latest_per_key(table, key, order).select(*names)
-
-
-def compact(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str) -> DataFrame:
-    """Write the table's current rows as its next generation, one file per bucket."""
-    current = current_generation(spark, root)
-    latest = read_latest(spark, root, schema, key, order)
-    return write_generation(latest, root, bucket_by=key, buckets=current[1])
+    stored = read_current(updates.sparkSession, root, updates.schema)
+    rows = updates if stored is None else stored.unionByName(updates)
+    return write_generation(latest_per_key(rows, key, order).select(*updates.columns), root)

@@ -10,9 +10,7 @@ Plan shape, the same for every report: one shuffle on ``response_id`` to pick
 current rows (each task pre-selects its own latest row per id first, so resend
 storms do not skew it), then a partial aggregate down to a handful of rows per
 category, after which joins to the band list, windows and totals touch only
-those rows.  Given the maintained current-responses table instead
-(``tessera.operators.read_latest``, bucketed on ``response_id``), the first
-step runs inside each bucket and no report shuffles the responses.
+those rows.
 """
 
 from __future__ import annotations

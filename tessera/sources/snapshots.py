@@ -8,31 +8,18 @@ writing leaves an uncommitted folder that is never read, so a rerun starts from
 the last good state.  A superseded generation stays readable for
 ``KEEP_SECONDS``; the run that wrote it then removes it with its next write.  What
 earlier runs wrote is left to the table's retention policy.
-
-A generation can be bucketed by a key (``gen-000000007-b64`` holds 64 buckets):
-its files are hash-partitioned on the key exactly as Spark partitions a
-shuffle, so a later join or aggregate on that key reads it without shuffling it.
-The bucket count is part of the folder name, so a reader never assumes a
-different one.  Later write jobs may append more bucket files to a committed
-generation (Spark moves an append's files into place one by one, so a crash can
-leave part of one; merging the batch again completes it); :func:`generation_jobs` tells the jobs' files apart by the job id
-Spark puts in every file name.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 PREFIX = "gen-"
-_NAME = re.compile(r"^gen-(\d{9})(?:-b(\d+))?$")
-# Spark names data files part-<task>-<job id>[_<bucket>].c<n>...
-_PART = re.compile(r"^part-\d+-([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})")
+_NAME = re.compile(r"^gen-(\d{9})$")
 # Readers that opened a table before it was replaced have this long to finish.
 KEEP_SECONDS = 6 * 3600
 # Generations this run wrote, by root: path and when it was superseded (None: current).
@@ -45,8 +32,8 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _listing(spark: SparkSession, root: str) -> list[tuple[int, int | None, str, bool]]:
-    """``(number, buckets, path, committed)`` for every generation folder under ``root``."""
+def _listing(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+    """``(number, path, committed)`` for every generation folder under ``root``."""
     jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -55,8 +42,7 @@ def _listing(spark: SparkSession, root: str) -> list[tuple[int, int | None, str,
         m = _NAME.match(status.getPath().getName())
         if status.isDirectory() and m:
             committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            buckets = int(m.group(2)) if m.group(2) else None
-            found.append((int(m.group(1)), buckets, status.getPath().toString(), committed))
+            found.append((int(m.group(1)), status.getPath().toString(), committed))
     return sorted(found)
 
 
@@ -68,112 +54,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def committed_generations(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """``(number, path)`` of every committed generation, oldest first."""
-    return [(n, p) for n, _, p, ok in _listing(spark, root) if ok]
-
-
-def current_generation(spark: SparkSession, root: str) -> tuple[str, int | None] | None:
-    """``(path, buckets)`` of the newest committed generation, or None."""
-    done = [(p, b) for _, b, p, ok in _listing(spark, root) if ok]
-    return done[-1] if done else None
-
-
-def current_path(spark: SparkSession, root: str) -> str | None:
-    cur = current_generation(spark, root)
-    return cur[0] if cur else None
+    return [(n, p) for n, p, ok in _listing(spark, root) if ok]
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The newest committed generation as plain Parquet, or None when there is none yet."""
-    path = current_path(spark, root)
-    return spark.read.schema(schema).parquet(path) if path else None
-
-
-def _table_name(path: str) -> str:
-    return "tessera_gen_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
+    """The newest committed generation, or None when there is none yet."""
+    done = committed_generations(spark, root)
+    return spark.read.schema(schema).parquet(done[-1][1]) if done else None
 
-def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, key: str,
-                  buckets: int) -> tuple[DataFrame, str]:
-    """Read a bucketed generation so Spark knows its partitioning on ``key``.
 
-    Registers the folder as an external table in the session catalog (the
-    catalog is where Spark keeps a bucket layout); returns the frame and the
-    table name, to drop once the frame has been consumed.
-    """
-    name = _table_name(path)
-    location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
-              f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
-    # Files may have been appended since the folder was last listed.
-    spark.catalog.refreshTable(name)
-    return spark.table(name), name
-
-
-def append_to_generation(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Append ``df`` to the bucketed generation at ``path`` as more bucket files.
-
-    ``df`` must have the generation's columns; pass it hash-partitioned on
-    ``key`` into ``buckets`` partitions and every task writes one bucket file.
-    """
-    table, name = read_bucketed(df.sparkSession, path, df.schema, key, buckets)
-    # insertInto matches columns by position, so put them in the table's order.
-    df.select(*table.columns).write.insertInto(name)
-
-
-def generation_jobs(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """``(job id, bytes)`` for every write job that added data files to ``path``, oldest first.
-
-    The first entry is the job that created the generation; the rest are appends.
-    Data files named otherwise count as one more job, ``unrecognized``, so a
-    folder holding them is never taken for a single write.
-    """
-    _, folder, fs = _fs(spark, path)
-    jobs: dict[str, list[int]] = {}
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if not status.isFile() or name.startswith(("_", ".")):
-            continue
-        m = _PART.match(name)
-        job = m.group(1) if m else "unrecognized"
-        size_and_time = jobs.setdefault(job, [0, status.getModificationTime()])
-        size_and_time[0] += status.getLen()
-        size_and_time[1] = min(size_and_time[1], status.getModificationTime())
-    ordered = sorted(jobs.items(), key=lambda item: item[1][1])
-    return [(job, size) for job, (size, _) in ordered]
-
-
-def write_generation(df: DataFrame, root: str, bucket_by: str | None = None,
-                     buckets: int | None = None, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
+def write_generation(df: DataFrame, root: str, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
     """Write ``df`` as the next generation of ``root`` and return it, read back.
 
-    With ``bucket_by``, the generation is written in ``buckets`` buckets on that
-    column; pass a frame already hash-partitioned on it into ``buckets``
-    partitions and every task writes a single bucket file.  Generations of this run
-    that were superseded ``keep_seconds`` ago or earlier are removed.
+    Generations of this run that were superseded ``keep_seconds`` ago or earlier are removed.
     """
     spark = df.sparkSession
-    numbers = [n for n, _, _, _ in _listing(spark, root)]
-    number = max(numbers) + 1 if numbers else 1
-    suffix = f"-b{buckets}" if bucket_by else ""
-    target = f"{root.rstrip('/')}/{PREFIX}{number:09d}{suffix}"
-    if bucket_by:
-        name = "tessera_write_" + uuid.uuid4().hex
-        (df.write.format("parquet").bucketBy(buckets, bucket_by)
-           .option("path", target).mode("errorifexists").saveAsTable(name))
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    else:
-        df.write.mode("errorifexists").parquet(target)
+    numbers = [n for n, _, _ in _listing(spark, root)]
+    target = f"{root.rstrip('/')}/{PREFIX}{max(numbers, default=0) + 1:09d}"
+    df.write.mode("errorifexists").parquet(target)
     made = _made_here.setdefault(root, [])
     jvm, _, fs = _fs(spark, root)
     now = time.monotonic()
     kept = [(path, now if since is None else since) for path, since in made]
     for old, since in kept:
         if now - since >= keep_seconds:
-            spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
             fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
     made[:] = [(path, since) for path, since in kept if now - since < keep_seconds] + [(target, None)]
     return spark.read.schema(df.schema).parquet(target)

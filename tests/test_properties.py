@@ -107,8 +107,8 @@ def test_local_copy_drop_keeps_each_key_once_per_batch(spark, rows, parts_):
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(st.integers(0, 8), st.integers(0, 3)), min_size=1, max_size=40),
-       splits=st.integers(1, 4), max_appends=st.integers(1, 3), seed=st.integers(0, 1000))
-def test_upsert_equals_latest_row_per_key(spark, rows, splits, max_appends, seed):
+       splits=st.integers(1, 4), seed=st.integers(0, 1000))
+def test_upsert_equals_latest_row_per_key(spark, rows, splits, seed):
     import random
     import tempfile
 
@@ -121,7 +121,6 @@ def test_upsert_equals_latest_row_per_key(spark, rows, splits, max_appends, seed
     schema = "id long, t long, payload string"
     for i in range(splits):
         piece = full[i::splits]
-        table = upsert_latest(spark.createDataFrame(piece, schema), root, "id", "t",
-                              max_appended_fraction=10.0, max_appends=max_appends)
+        table = upsert_latest(spark.createDataFrame(piece, schema), root, "id", "t")
     expected = latest_per_key(spark.createDataFrame(full, schema), "id", "t")
     assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in expected.collect())

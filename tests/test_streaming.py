@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 import conftest
 
-from tessera.operators.upsert import read_latest, upsert_latest
+from tessera.operators.upsert import upsert_latest
 from tessera.plans import parts, polls, quotes
 from tessera.sources.schemas import POLL_RESPONSES
-from tessera.sources.snapshots import committed_generations, current_generation, read_current
+from tessera.sources.snapshots import committed_generations, read_current
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 
@@ -48,49 +48,10 @@ def test_upsert_order_and_split_independent(spark, scratch, sf_dir):
     for piece in reversed(pieces):
         upsert_latest(piece, backward, "response_id", "submitted_at")
     for root in (forward, backward):
-        table = read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at")
+        table = read_current(spark, root, POLL_RESPONSES)
         assert assert_matches_sql(table, con, polls.RESPONSE_UPSERT_SQL) > 0
     again = upsert_latest(responses, forward, "response_id", "submitted_at")
     assert assert_matches_sql(again, con, polls.RESPONSE_UPSERT_SQL) > 0
-    assert committed_generations(spark, forward)[-1][1] == current_generation(spark, forward)[0]
-    # Re-bucketing keeps the content and records the new bucket count.
-    rebucketed = upsert_latest(pieces[0], forward, "response_id", "submitted_at", buckets=5)
-    assert assert_matches_sql(rebucketed, con, polls.RESPONSE_UPSERT_SQL) > 0
-    assert current_generation(spark, forward)[1] == 5
-
-
-def test_upsert_appends_then_compacts(spark, scratch, sf_dir):
-    from tessera.sources.snapshots import generation_jobs
-    responses = read_table(spark, sf_dir, "poll_responses")
-    con = duck(sf_dir)
-    root = scratch + "/t"
-    pieces = responses.randomSplit([1.0] * 4, seed=5)
-    upsert_latest(pieces[0], root, "response_id", "submitted_at")
-    first, _ = current_generation(spark, root)
-    local = first.replace("file:", "")
-    before = {f for f in os.listdir(local) if f.startswith("part-")}
-    # Small merges append bucket files and leave the stored files as they are.
-    for piece in pieces[1:3]:
-        upsert_latest(piece, root, "response_id", "submitted_at", max_appended_fraction=10.0)
-    assert current_generation(spark, root)[0] == first
-    assert before <= {f for f in os.listdir(local) if f.startswith("part-")}
-    assert len(generation_jobs(spark, first)) == 3
-    table = read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at")
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "Bucketed: true" in plan
-    narrow = read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at", columns=["answer"])
-    assert narrow.columns == ["response_id", "submitted_at", "answer"]
-    scan = narrow._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<response_id:bigint,answer:string,submitted_at:timestamp_ntz>" in scan
-    assert narrow.count() == table.count()
-    # The next merge passes the append limit and compacts into a new generation.
-    table = upsert_latest(pieces[3], root, "response_id", "submitted_at", max_appends=3)
-    second, _ = current_generation(spark, root)
-    assert second != first and len(generation_jobs(spark, second)) == 1
-    assert assert_matches_sql(table, con, polls.RESPONSE_UPSERT_SQL) > 0
-    # Merging everything again (a replay) appends copies and changes nothing.
-    again = upsert_latest(responses, root, "response_id", "submitted_at", max_appended_fraction=10.0)
-    assert assert_matches_sql(again, con, polls.RESPONSE_UPSERT_SQL) > 0
 
 
 def test_upsert_matches_columns_by_name(spark, scratch, sf_dir):
@@ -99,8 +60,8 @@ def test_upsert_matches_columns_by_name(spark, scratch, sf_dir):
     root = scratch + "/t"
     upsert_latest(first, root, "response_id", "submitted_at")
     reordered = second.select(*reversed(second.columns))
-    upsert_latest(reordered, root, "response_id", "submitted_at", max_appended_fraction=10.0)
-    table = read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at")
+    upsert_latest(reordered, root, "response_id", "submitted_at")
+    table = read_current(spark, root, POLL_RESPONSES)
     assert assert_matches_sql(table, duck(sf_dir), polls.RESPONSE_UPSERT_SQL) > 0
 
 
@@ -121,7 +82,7 @@ def test_uncommitted_generation_is_ignored(spark, scratch, sf_dir):
     root = scratch + "/t"
     upsert_latest(responses.limit(10), root, "response_id", "submitted_at")
     os.makedirs(os.path.join(root, "gen-000000099"))
-    assert read_latest(spark, root, POLL_RESPONSES, "response_id", "submitted_at").count() == 10
+    assert read_current(spark, root, POLL_RESPONSES).count() == 10
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -200,7 +161,7 @@ def test_stream_upsert_and_shares_any_order(spark, scratch, scale):
     con = duck(sf_dir)
     shares = read_current(spark, result, polls.answer_share_of(responses).schema)
     assert assert_matches_sql(shares, con, polls.ANSWER_SHARE_SQL) > 0
-    latest = read_latest(spark, current, POLL_RESPONSES, "response_id", "submitted_at")
+    latest = read_current(spark, current, POLL_RESPONSES)
     assert assert_matches_sql(latest, con, polls.RESPONSE_UPSERT_SQL) > 0
 
 
@@ -218,7 +179,7 @@ def test_stream_upsert_and_shares_survive_a_restart(spark, scratch, sf_dir):
     con = duck(sf_dir)
     shares = read_current(spark, result, polls.answer_share_of(responses).schema)
     assert assert_matches_sql(shares, con, polls.ANSWER_SHARE_SQL) > 0
-    latest = read_latest(spark, current, POLL_RESPONSES, "response_id", "submitted_at")
+    latest = read_current(spark, current, POLL_RESPONSES)
     assert assert_matches_sql(latest, con, polls.RESPONSE_UPSERT_SQL) > 0
 
 
