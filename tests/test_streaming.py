@@ -1,5 +1,6 @@
 """Streams and upserts: batch split, arrival order, replays and restarts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ import conftest
 
 from tessera.operators.upsert import upsert_latest
 from tessera.plans import parts, polls, quotes
-from tessera.sources.schemas import POLL_RESPONSES
+from tessera.sources.schemas import PART_TEXTS, POLL_RESPONSES, QUOTE_SHEET
 from tessera.sources.snapshots import committed_generations, read_current
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
@@ -242,3 +243,50 @@ def test_stream_daily_counts_with_hot_copy_group(spark, scratch, sf_dir):
 def read_stream_of(spark, src):
     from tessera.sources.tables import read_stream
     return read_stream(spark, src, "poll_responses")
+
+
+@pytest.mark.parametrize("order", [None, "submitted_at", "received_at"])
+def test_stream_response_bursts_any_order_and_restart(spark, scratch, sf_dir, order):
+    responses = read_table(spark, sf_dir, "poll_responses")
+    first, second = responses.randomSplit([1.0, 1.0], seed=8)
+    src, result, ck = scratch + "/src", scratch + "/res", scratch + "/ck"
+    _split(first, src + "/a", 2, order=order)
+    jobs.stream_response_bursts(spark, src + "/*", result, ck, max_files_per_trigger=1)
+    _split(second.unionByName(first.orderBy("response_id").limit(300)), src + "/b", 2, order=order)
+    jobs.stream_response_bursts(spark, src + "/*", result, ck, max_files_per_trigger=1)
+    table = read_current(spark, result, spark.createDataFrame([], jobs.BURSTS_SCHEMA).schema)
+    assert assert_matches_sql(table, duck(sf_dir), jobs.RESPONSE_BURSTS_SQL) > 0
+
+
+def test_bursts_end_after_24_hours_exactly(spark):
+    # Made-up responses of one person: each less than a day after the one before, then exactly a day.
+    start = dt.datetime(2026, 3, 1)
+    almost, day = dt.timedelta(hours=24) - dt.timedelta(microseconds=1), dt.timedelta(hours=24)
+    times = [start, start + almost, start + 2 * almost, start + 2 * almost + day]
+    rows = [(i, i % 2, 7, None, None, None, "web", t, t) for i, t in enumerate(times)]
+    rows += [rows[0], (9, 1, None, None, None, None, "web", start, start)]
+    got = jobs.bursts_of(spark.createDataFrame(rows, POLL_RESPONSES)).orderBy("started_at").collect()
+    assert [tuple(r) for r in got] == [(7, times[0], times[2], 3, 2), (7, times[3], times[3], 1, 1)]
+
+
+def test_texts_and_quotes_meet_in_any_order_and_after_a_restart(spark, scratch, sf_dir):
+    sheet, texts = read_table(spark, sf_dir, "quote_sheet"), read_table(spark, sf_dir, "part_texts")
+    quotes_in, texts_in, target, ck = (scratch + p for p in ("/quotes", "/texts", "/pairs", "/ck"))
+    run = lambda: jobs.stream_texts_before_quotes(spark, quotes_in + "/*", texts_in + "/*", target, ck, max_files_per_trigger=1)
+    _split(sheet.where("row_id % 2 = 0"), quotes_in + "/a", 2)
+    _split(texts.where("text_id % 3 > 0"), texts_in + "/a", 1)
+    run()
+    # The rest arrives later, with texts that were there before; the job restarts.
+    _split(sheet.where("row_id % 2 = 1"), quotes_in + "/b", 1)
+    _split(texts.where("text_id % 3 < 2"), texts_in + "/b", 2)
+    run()
+    assert assert_matches_sql(spark.read.parquet(target), duck(sf_dir), jobs.QUOTES_NEAR_TEXTS_SQL) > 0
+
+
+def test_texts_up_to_a_week_before_a_quote(spark):
+    # Made-up texts around one quote: too old, oldest, newest, too new, and about another part.
+    at, week, tick = dt.datetime(2026, 3, 4, 12), dt.timedelta(days=7), dt.timedelta(microseconds=1)
+    written = [(1, 5, at - week - tick), (2, 5, at - week), (3, 5, at), (3, 5, at), (4, 5, at + tick), (5, 6, at)]
+    texts = spark.createDataFrame([(i, part, "email", None, t, at, None) for i, part, t in written], PART_TEXTS)
+    sheet = spark.createDataFrame([(1, 5, *[None] * 9, at)], QUOTE_SHEET)
+    assert sorted(r.text_id for r in jobs.texts_before_quotes(sheet, texts).collect()) == [2, 3]
