@@ -208,25 +208,29 @@ def _sharing_fragments(signed: DataFrame) -> DataFrame:
 def _possible_links(crowds: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets of a crowd whose bitmaps allow them to be similar.
 
-    In a large crowd every set is first compared with one of them.  Those that may be similar to it are one group;
-    only the others go on, to be compared with all sets of the crowd, a run of each at a time.
+    In a large crowd every set is first compared with one of them.  What these links connect, over all crowds, is one
+    group.  A crowd inside one group is done; in the others, the sets outside the group of their crowd's first one
+    are compared with all sets of the crowd, a run of each at a time.
     """
     sizes = crowds.groupBy("crowd").agg(F.count("*").alias("n"), F.min_by(F.struct("key", "size", "bits"), F.xxhash64("key")).alias("first"))
     large = sizes.where(F.col("n") > SCREEN_RUN)
-    small = crowds.join(large.select("crowd"), "crowd", "left_anti")
-    tiles = max(1, crowds.count() // (4 * SCREEN_RUN))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("key", "size", "bits", "first")]
-            group = [first["key"] if may_link([bits, first["bits"]], np.array([size, first["size"]]), percent)[0, 1] else key
-                     for key, size, bits, first in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("crowd", "key", "size", "bits")), pa.array(group, pa.int64()),
-                                              pa.array([f["key"] for f in columns[3]], pa.int64())],
-                                             ["crowd", "key", "size", "bits", "group", "first"])
-
-    kinds = "crowd long, key long, size long, bits binary, group long"
-    compared = stored(crowds.join(large, "crowd").select("crowd", "key", "size", "bits", "first").mapInArrow(compare, kinds + ", first long"))
+            near = [(key, first["key"]) for key, size, bits, first in zip(*columns)
+                    if key != first["key"] and may_link([bits, first["bits"]], np.array([size, first["size"]]), percent)[0, 1]]
+            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in near], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    known = components(crowds.join(large, "crowd").select("key", "size", "bits", "first").mapInArrow(compare, "a long, b long"))
+    known = stored(known.union(known.select("component", "component").distinct()))
+    grouped = crowds.join(known, crowds["key"] == known["node"], "left").select(
+        "crowd", "key", "size", "bits", F.coalesce("component", "key").alias("group"))
+    open_crowds = grouped.groupBy("crowd").agg(
+        F.count("*").alias("n"), F.min_by("group", F.xxhash64("key")).alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
+    grouped = stored(grouped.join(open_crowds.where("low <> high").select("crowd", "n", "first"), "crowd"))
+    small, compared = grouped.where(F.col("n") <= SCREEN_RUN), grouped.where(F.col("n") > SCREEN_RUN)
+    tiles = max(1, small.count() // (4 * SCREEN_RUN))
     left = F.col("group") != F.col("first")
     place = lambda: F.floor((F.row_number().over(Window.partitionBy("crowd").orderBy("size", "key")) - 1) / SCREEN_RUN)
     others, every = compared.where(left).withColumn("run", place()), compared.withColumn("run", place())
@@ -236,7 +240,7 @@ def _possible_links(crowds: DataFrame, percent: int) -> DataFrame:
     columns = ("crowd", "key", "size", "bits", "group")
     seats = (others.join(meeting, "crowd").withColumn("with", F.explode(F.sequence(F.lit(0), "runs"))).select(tile("run", "with"), *columns)
              .union(every.join(meeting, "crowd").withColumn("with", F.explode(F.sequence(F.lit(0), "runs_left"))).select(tile("with", "run"), *columns))
-             .union(small.select(F.pmod(F.xxhash64("crowd"), F.lit(tiles)), "crowd", "key", "size", "bits", "key")))
+             .union(small.select(F.pmod(F.xxhash64("crowd"), F.lit(tiles)), *columns)))
 
     def screen(rows: pd.DataFrame) -> pd.DataFrame:
         """One link for every two groups that the tile's sets may join."""
@@ -251,7 +255,7 @@ def _possible_links(crowds: DataFrame, percent: int) -> DataFrame:
         return pd.DataFrame(np.concatenate(links), columns=["a", "b"]).drop_duplicates()
 
     found = seats.groupBy("tile").applyInPandas(screen, "a long, b long")
-    return found.union(compared.where("key <> group").select("key", "group")).distinct()
+    return found.union(known.where("node <> component")).distinct()
 
 
 def _similar_in_families(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
