@@ -164,17 +164,18 @@ def _repaired(rows: DataFrame, names: DataFrame | None, conv_col: str, turn_col:
     trimmed = F.rtrim("text", F.lit(BLANKS))
     fault = (F.when(trimmed == "", 1).when(F.col("copy") > 1, 2).when(~F.right(trimmed, F.lit(1)).isin(".", "!", "?"), 3).otherwise(0))
     kind = F.when(F.col("role").startswith("s"), 1).when(F.col("role").startswith("u"), 2).when(F.col("role").startswith("a"), 3).otherwise(0)
+    # Conversations are also listed by name, so those without rows get a report; such a row has neither role nor text.
+    if names is not None:
+        lines = lines.union(names.select(F.col(conv_col), F.lit(None).cast("long"), F.lit(None).cast("string"), F.lit(None).cast("string")).distinct())
+    # Rows are dealt by a hash made after the union: a union of parts that are each dealt by name counts as dealt by name
+    # and isn't dealt again, although the parts may have been merged into fewer tasks in different ways.
     # A conversation's rows pass twice, first without their texts: so none of its texts is held until its edits are known.
-    known = (lines.repartition("name")
-             .withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("number", "role", "text")))
-             .withColumn("copy", F.row_number().over(Window.partitionBy("name", "role", "text").orderBy("place")))
-             .withColumn("pass", F.explode(F.array(F.lit(1), F.lit(2))))
+    known = (lines.withColumn("deal", F.xxhash64("name")).repartition("deal")
+             .withColumn("place", F.row_number().over(Window.partitionBy("deal", "name").orderBy("number", "role", "text")))
+             .withColumn("copy", F.row_number().over(Window.partitionBy("deal", "name", "role", "text").orderBy("place")))
+             .withColumn("pass", F.explode(F.when(F.col("role").isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(1), F.lit(2)))))
              .select("name", "pass", "place", "number", kind.alias("kind"), fault.alias("fault"),
                      F.when(F.col("pass") == 2, F.col("role")).alias("role"), F.when(F.col("pass") == 2, F.col("text")).alias("text")))
-    if names is not None:
-        every = names.select(F.col(conv_col).alias("name")).distinct().selectExpr(
-            "name", "0 pass", "0 place", "cast(null as long) number", "0 kind", "0 fault", "'' role", "'' text")
-        known = known.union(every).repartition("name")
 
     kinds = [("place", pa.int64()), ("edit", pa.string()), ("role", pa.string()), ("text", pa.string()),
              *((c, pa.int64()) for c in COUNTS), ("audit", pa.string()), ("sha256", pa.string())]

@@ -100,3 +100,12 @@ def test_reports_and_turns(spark, rows):
         lines[r.conv_id].append(f"{r.role}:{r.text}")
     assert {c: hashlib.sha256("\n".join(lines[c]).encode()).hexdigest() for c in expected} == {c: e[-1] for c, e in expected.items()}
     assert repair.repair_report(df.limit(0)).count() == repair.repair_turns(df.limit(0)).count() == 0
+
+
+def test_one_report_each_in_large_tables(spark):
+    # Turns made up for the test, enough of them that the names end up in fewer tasks than the turns.
+    rows = spark.range(40000).selectExpr("id div 4 conv_id", "id % 4 turn", "if(id % 2 = 0, 'user', 'assistant') role",
+                                         "concat(repeat(sha2(cast(id as string), 512), 16), '.') text")
+    got = repair.repair_report(rows, rows)
+    assert got.count() == 10000
+    assert got.groupBy("audit", "cost").count().collect() == [("KKKK", 0, 10000)]
