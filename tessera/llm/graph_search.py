@@ -21,7 +21,8 @@ from tessera.llm.common import stored
 from tessera.llm.vectors import by_length, unit, usable_vectors
 from tessera.sources.tables import read_table
 
-SHARD, QUERY_BLOCK = 8192, 512
+# Vectors of a shard, queries sent to it together, and queries searched at once.
+SHARD, QUERY_BLOCK, SEARCHED = 8192, 8192, 512
 EDGES, BEAM, STARTS, RELAXED = 32, 64, 32, 1.2
 
 
@@ -159,21 +160,22 @@ def _nearest(embeddings: DataFrame, k: int) -> DataFrame:
                 starts, edges, vectors, ids, queries = (batch.column(i)[row].as_py() for i in range(5))
                 x = unit([vectors], kind, size)
                 q = unit([v["vector"] for v in queries], kind, size)
-                found, _ = beam_search(x.astype(np.float32), np.frombuffer(edges, np.int32).reshape(-1, EDGES), np.array(starts), q.astype(np.float32))
-                found = found[:, :4 * k]
-                score = np.where(found >= 0, np.einsum("ijk,ik->ij", x[found], q), -np.inf)
-                out = []
-                for query, near, marks in zip(queries, found, score):
-                    best = sorted((-s, i) for n, s in zip(near, marks) if n >= 0 for i in ids[n] if i != query["id"])[:k]
-                    out += [(query["id"], i, -s) for s, i in best]
+                small, edges, out = x.astype(np.float32), np.frombuffer(edges, np.int32).reshape(-1, EDGES), []
+                for lo in range(0, len(q), SEARCHED):
+                    some = q[lo:lo + SEARCHED]
+                    found = beam_search(small, edges, np.array(starts), some.astype(np.float32))[0][:, :4 * k]
+                    score = np.where(found >= 0, np.einsum("ijk,ik->ij", x[found], some), -np.inf)
+                    for query, near, marks in zip(queries[lo:lo + SEARCHED], found, score):
+                        best = sorted((-s, i) for n, s in zip(near, marks) if n >= 0 for i in ids[n] if i != query["id"])[:k]
+                        out += [(query["id"], i, -s) for s, i in best]
                 columns = list(zip(*out)) if out else [()] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch.column(5).type), pa.array(columns[1], batch.column(5).type),
                                                   pa.array(columns[2], pa.float64())], ["query_id", "id", "score"])
 
-    asked = (rows.where("query").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-             .select("queries", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("to")))
-    found = (asked.join(graphs, F.col("to") == F.col("shard"))
+    # Every block of queries meets every graph.  Tasks read both from files, so neither is broadcast or sent once per meeting.
+    asked = stored(rows.where("query").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+                   .agg(F.collect_list(F.struct("id", "vector")).alias("queries")).select("queries"))
+    found = (graphs.hint("shuffle_replicate_nl").crossJoin(asked)
              .select("starts", "edges", "vectors", "ids", "queries", F.lit(None).cast(id_type))
              .mapInArrow(search, f"query_id {id_type}, id {id_type}, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
