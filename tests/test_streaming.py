@@ -213,6 +213,21 @@ def test_local_copy_drop_keeps_keys_and_shrinks_hot_group(spark, sf_dir):
     assert biggest <= batches
 
 
+def test_window_counts_are_merged_in_tasks_of_their_own(spark, scratch):
+    # As in a stream's batches, where partitions are not merged on the way.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    days = session.range(0, 30, 1, 3).selectExpr("timestamp_ntz '2024-01-01' + make_dt_interval(int(id)) window_start",
+                                                 "timestamp_ntz '2024-01-02' + make_dt_interval(int(id)) window_end", "'Support' answer", "id submissions")
+    session.sparkContext.setJobGroup(scratch, "merge")
+    jobs.merge_window_counts(days, scratch + "/result")
+    session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = session.sparkContext.statusTracker()
+    stages = tracker.getJobInfo(max(tracker.getJobIdsForGroup(scratch))).stageIds
+    assert [tracker.getStageInfo(s).numTasks for s in sorted(stages)] == [3, 5, 1]
+
+
 def test_stream_daily_counts_survive_a_restart(spark, scratch, sf_dir):
     responses = read_table(spark, sf_dir, "poll_responses")
     middle = responses.select(F.percentile_approx("received_at", 0.5, 10000)).first()[0]
