@@ -20,17 +20,28 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import shared_root
 
 BLOCK_BYTES = 1 << 20
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint location and read it back.
 
     Later steps then start from files every executor can reach: a lost executor
-    costs its running tasks, not the steps before.
+    costs its running tasks, not the steps before.  Spark drops the shuffle files of
+    the step once it is written, so the disk in use is that of one step at a time.
     """
-    path = f"{shared_root(df.sparkSession)}/tessera-llm/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/tessera-llm/{uuid.uuid4().hex}"
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ with one word less where the n-gram is new.  Texts are gathered in blocks.  Each
 block's distinct n-grams go, with their counts, to the count tables' partitions by
 hash; those add up the corpus counts and send them back to the block, where the scores
 are summed per document.  A frequent n-gram costs one entry per block, not per use.
+The n-grams are counted a range of hashes at a time, as all of them together take
+several times the disk of the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import LOWER_VALUES, mixed, stored, text_blocks, word_hashes
 from tessera.sources.tables import read_table
 
-BLOCK_BYTES, PARTITION_NGRAMS, BACKOFF = 4 << 20, 1 << 22, 0.4
+BLOCK_BYTES, PARTITION_NGRAMS, BACKOFF = 2 << 20, 1 << 22, 0.4
+# The n-grams are counted in so many ranges, one after the other.
+RANGES = 4
 
 
 def ngrams(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -72,56 +77,74 @@ def score_ngrams(documents: DataFrame, order: int = 2, id_col: str = "doc_id", t
     total = blocks.agg(F.sum("words")).first()[0] or 0
     parts = max(1, -(-total * order // PARTITION_NGRAMS))
 
-    def counted(row: dict) -> tuple:
+    def read(row: dict) -> tuple:
         grams, text, place = ngrams(np.frombuffer(zstandard.decompress(row["data"]), np.uint8), np.array(row["bounds"]), order)
-        used = [place >= k for k in range(order)]
-        found, index, counts = np.unique(np.concatenate([g[u] for g, u in zip(grams, used)]), return_inverse=True, return_counts=True)
-        return found, index, counts, text, place, used
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found, _, counts, *_ = counted(row)
-                edges = np.searchsorted(found >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(parts))
-                some = np.flatnonzero(np.diff(edges))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some), pa.array(np.full(len(some), row["block"])),
-                     pa.array([packed(found[edges[p]:edges[p + 1]]) for p in some], pa.binary()),
-                     pa.array([packed(counts[edges[p]:edges[p + 1]].astype(np.uint32)) for p in some], pa.binary())],
-                    ["part", "block", "grams", "counts"])
+        return grams, text, place, [place >= k for k in range(order)]
+
+    def send(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """The blocks' n-grams that belong to the parts from ``first`` up to ``last``."""
+        limits = np.arange(first, last + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(parts)
+
+        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    grams, _, _, used = read(row)
+                    some = [g[u & (g >> np.uint64(32) >= limits[0]) & (g >> np.uint64(32) < limits[-1])] for g, u in zip(grams, used)]
+                    found, counts = np.unique(np.concatenate(some), return_counts=True)
+                    edges = np.searchsorted(found >> np.uint64(32), limits)
+                    some = np.flatnonzero(np.diff(edges))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(some + first), pa.array(np.full(len(some), row["block"])),
+                         pa.array([packed(found[edges[p]:edges[p + 1]]) for p in some], pa.binary()),
+                         pa.array([packed(counts[edges[p]:edges[p + 1]].astype(np.uint32)) for p in some], pa.binary())],
+                        ["part", "block", "grams", "counts"])
+
+        return of
 
     def add(part: pd.DataFrame) -> pd.DataFrame:
         grams = [unpacked(g, np.uint64) for g in part["grams"]]
         _, index = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.bincount(index, np.concatenate([unpacked(c, np.uint32) for c in part["counts"]])).astype(np.uint64)[index]
         cuts = np.cumsum([len(g) for g in grams])[:-1]
-        return pd.DataFrame({"block": part["block"], "part": part["part"], "counts": [packed(s) for s in np.split(sums, cuts)]})
+        return pd.DataFrame({"block": part["block"], "part": part["part"], "counts": [zstandard.compress(packed(s)) for s in np.split(sums, cuts)]})
+
+    def scored(row: dict) -> list:
+        """The ids of a block, their numbers of words and their scores."""
+        grams, text, place, used = read(row)
+        found, index = np.unique(np.concatenate([g[u] for g, u in zip(grams, used)]), return_inverse=True)
+        known = np.concatenate([np.zeros(0, np.uint64), *(unpacked(zstandard.decompress(c["counts"]), np.uint64) for c in row["counts"] or ())])
+        # What is left of each n-gram's count without the document's own uses; of a single use, nothing is.
+        others = []
+        for u, i in zip(used, np.split(index, np.cumsum([u.sum() for u in used])[:-1])):
+            left = known[i].astype(np.float64) - 1
+            more = np.flatnonzero(left)
+            _, own, uses = np.unique(text[u][more] * max(1, len(found)) + i[more], return_inverse=True, return_counts=True)
+            left[more] -= uses[own] - 1
+            others.append(left)
+        size = np.bincount(text, minlength=len(row["ids"]))
+        rest = np.maximum(total - size[text], 1)
+        value = np.maximum(others[0], 0.5) / rest
+        context = others[0]
+        for k in range(1, order):
+            count, before = np.zeros(len(text)), np.r_[0.0, context[:-1]][:len(text)]
+            count[used[k]] = others[k]
+            seen = (count > 0) & (before > 0)
+            value = np.where(seen, count / np.maximum(before, 1), np.where(place >= k, BACKOFF, 1) * value)
+            context = count
+        return [row["ids"], size, np.bincount(text, np.log(value), len(row["ids"]))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                found, index, _, text, place, used = counted(row)
-                known = np.concatenate([np.zeros(0, np.uint64), *(unpacked(c["counts"], np.uint64) for c in row["counts"] or ())]).astype(np.float64)
-                # What is left of each n-gram's count without the document's own uses.
-                pair = np.concatenate([text[u] for u in used]) * max(1, len(found)) + index
-                _, own, uses = np.unique(pair, return_inverse=True, return_counts=True)
-                others = np.split(known[index] - uses[own], np.cumsum([u.sum() for u in used])[:-1])
-                size = np.bincount(text, minlength=len(row["ids"]))
-                rest = np.maximum(total - size[text], 1)
-                value = np.maximum(others[0], 0.5) / rest
-                context = others[0]
-                for k in range(1, order):
-                    count, before = np.zeros(len(text)), np.r_[0.0, context[:-1]][:len(text)]
-                    count[used[k]] = others[k]
-                    seen = (count > 0) & (before > 0)
-                    value = np.where(seen, count / np.maximum(before, 1), np.where(place >= k, BACKOFF, 1) * value)
-                    context = count
-                sums = np.bincount(text, np.log(value), len(row["ids"]))
-                yield pa.RecordBatch.from_arrays([pa.array(row["ids"], batch.column(1).type.value_type),
-                                                  pa.array(size, pa.int64()), pa.array(sums, pa.float64())], ["id", "n_words", "log_score"])
-
-    tables = blocks.select("block", "bounds", "data").mapInArrow(send, "part long, block long, grams binary, counts binary")
-    back = (tables.groupBy("part").applyInPandas(add, "block long, part long, counts binary")
+            kinds = (batch.column(1).type.value_type, pa.int64(), pa.float64())
+            for at in range(len(batch)):
+                columns = scored(batch.slice(at, 1).to_pylist()[0])
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["id", "n_words", "log_score"])
+
+    step = -(-parts // RANGES)
+    sums = [stored(blocks.select("block", "bounds", "data")
+                   .mapInArrow(send(first, min(first + step, parts)), "part long, block long, grams binary, counts binary")
+                   .groupBy("part").applyInPandas(add, "block long, part long, counts binary")) for first in range(0, parts, step)]
+    back = (reduce(DataFrame.union, sums)
             .groupBy(F.col("block").alias("of")).agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("counts")))
     return (blocks.join(back, F.col("block") == F.col("of"), "left").select("block", "ids", "bounds", "data", "counts")
             .mapInArrow(score, f"id {id_type}, n_words long, log_score double")
