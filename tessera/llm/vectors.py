@@ -23,6 +23,8 @@ from tessera.sources.tables import read_table
 
 # Vectors that a task compares with one another at most, and a block's coordinates.
 TILE, BLOCK = 1 << 15, 8
+# Rows that are sent to tiles at a time: so many for each vector, or so many in all if that is more.
+SENT, LEAST_SENT = 4, 1 << 20
 
 
 def by_length(embeddings: DataFrame, vector_col: str) -> list[DataFrame]:
@@ -127,7 +129,7 @@ def _link(embeddings: DataFrame, cosine: float, id_col: str, vector_col: str) ->
         """
         for batch in batches:
             x = unit(batch.column(1).to_pylist(), kind, size) @ rotation(size) if len(batch) else np.zeros((0, size))
-            out = []
+            out = [(np.zeros(0, np.int64),) * 2]
             for b, (cut, budget) in enumerate(zip(cuts, budgets)):
                 at = x[:, cut][:, :2] / (2 * budget ** 0.5 + 1e-6)
                 at = np.c_[at, np.zeros((len(at), 2 - at.shape[1]))]
@@ -137,19 +139,31 @@ def _link(embeddings: DataFrame, cosine: float, id_col: str, vector_col: str) ->
                     step = near * (dx, dy)
                     goes = (step[:, 0] < 0) | ((step[:, 0] == 0) & (step[:, 1] <= 0))
                     cell = home[goes] + step[goes] + 4096
-                    out.append((np.flatnonzero(goes), (b << 32) + (cell[:, 0] << 16) + cell[:, 1], np.full(goes.sum(), bool(dx or dy))))
-            who, cell, guest = (np.concatenate(c) for c in zip(*out))
-            taken = batch.take(pa.array(who))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell), pa.array(guest)], ["key", "vector", "times", "cell", "guest"])
-
-    placed = distinct.select("key", "vector", "times").mapInArrow(place, "key long, vector binary, times long, cell long, guest boolean")
-    placed = stored(placed)
+                    cell = (b << 32) + (cell[:, 0] << 16) + cell[:, 1]
+                    out.append((np.flatnonzero(goes), 2 * cell + bool(dx or dy)))
+            who, cell = (np.concatenate(c) for c in zip(*out))
+            ends = np.r_[0, np.cumsum(np.bincount(who, minlength=len(batch)))]
+            cells = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell[np.argsort(who, kind="stable")]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, cells], ["key", "vector", "times", "cells"])
+
+    # A vector is stored once, with all its cells: each is doubled, and odd where the vector is a guest.
+    placed = stored(distinct.select("key", "vector", "times").mapInArrow(place, "key long, vector binary, times long, cells array<long>"))
     # Cells over a tile are cut into parts, and every two parts meet. There are no more cells than the unit cube has.
-    parts = placed.groupBy("cell").count().select(F.col("cell").alias("of"), F.ceil(F.col("count") / (TILE // 2)).alias("parts"))
-    seated = (placed.join(F.broadcast(parts), F.col("cell") == F.col("of"))
-              .withColumn("part", F.pmod(F.xxhash64("key", "cell"), "parts"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("key", "vector", "times", "guest", "part", "cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
+    cell = F.shiftright("seat", 1)
+    parts = stored(placed.select(F.explode("cells").alias("seat")).groupBy(cell.alias("of")).count()
+                   .withColumn("parts", F.ceil(F.col("count") / (TILE // 2))))
+    sent = parts.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 0
+    turns = max(1, -(-sent // max(SENT * placed.count(), LEAST_SENT)))
+
+    def seated(turn: int) -> DataFrame:
+        """The vectors of the tiles whose ``turn`` it is: two parts' numbers and the cell's hash add up to it, modulo ``turns``."""
+        first = F.pmod(F.lit(turn) - F.col("part") - F.pmod(F.xxhash64("cell"), F.lit(turns)), F.lit(turns))
+        return (placed.select("key", "vector", "times", F.explode("cells").alias("seat"))
+                .select("key", "vector", "times", (F.col("seat") % 2 == 1).alias("guest"), cell.alias("cell"))
+                .join(F.broadcast(parts.select("of", "parts")), F.col("cell") == F.col("of"))
+                .withColumn("part", F.pmod(F.xxhash64("key", "cell"), "parts")).withColumn("first", first).where("first < parts")
+                .withColumn("other", F.explode(F.sequence("first", F.col("parts") - 1, F.lit(turns).cast("long"))))
+                .select("key", "vector", "times", "guest", "part", "cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
 
     def join(tile: pd.DataFrame) -> pd.DataFrame:
         b = int(tile["cell"].iloc[0]) >> 32
@@ -176,10 +190,11 @@ def _link(embeddings: DataFrame, cosine: float, id_col: str, vector_col: str) ->
         keys = tile["key"].to_numpy()
         return pd.DataFrame({"key": keys, "links": links, "head": keys[low]})[(links > 0) | (low != np.arange(len(x)))]
 
-    found = stored(seated.groupBy("cell", "one", "two").applyInPandas(join, "key long, links long, head long"))
+    found = reduce(DataFrame.union, (stored(seated(turn).groupBy("cell", "one", "two").applyInPandas(join, "key long, links long, head long"))
+                                     for turn in range(turns)))
     counts = found.groupBy("key").agg(F.sum("links").alias("links"))
     groups = components(found.where("key <> head").select(F.col("key").alias("a"), F.col("head").alias("b")))
-    copies = distinct.select("key", "times")
+    copies = placed.select("key", "times")
     named = (rows.select("id", F.when(F.col("vector").isNotNull(), F.col("key")).alias("key")).join(copies, "key", "left")
              .join(counts, "key", "left").join(groups, F.col("key") == F.col("node"), "left")
              .select("id", (F.coalesce("links", F.lit(0)) + F.coalesce("times", F.lit(1)) - 1).alias("n_links"),
