@@ -183,7 +183,7 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, id_col
     one = described.where("key is not null").groupBy("key").agg(
         F.min("size").alias("size"), F.min("text_key").alias("text_key"), F.min("bits").alias("bits"))
     sharing = _sharing_fragments(texts.select("text").mapInArrow(sign, "part long, key long"))
-    families = stored(components(_possible_links(stored(sharing.join(one.drop("text_key"), "key")), percent)))
+    families = stored(components(_possible_links(stored(sharing), one.drop("text_key"), percent)))
     families = families.union(families.select("component", "component").distinct())
 
     members = one.join(families, one["key"] == families["node"]).select("key", "size", "text_key", "component")
@@ -198,37 +198,43 @@ def link_similar(documents: DataFrame, width: int = 5, percent: int = 80, id_col
 
 
 def _sharing_fragments(signed: DataFrame) -> DataFrame:
-    """Rows ``crowd``, ``key``: the sets that agree in a fragment; fragments with the same sets are one crowd."""
+    """Rows ``crowd``, ``key``, ``n``, ``first``: the sets that agree in a fragment, their number and one of them.
+
+    Fragments with the same sets are one crowd.  Crowds with much the same sets mostly have the same first one.
+    """
     part = Window.partitionBy("part")
     once = signed.withColumn("before", F.lag("key").over(part.orderBy("key"))).where("before is null or before <> key")
     return (once.withColumn("n", F.count("*").over(part)).withColumn("crowd", F.bit_xor(F.xxhash64("key")).over(part))
-            .where("n > 1").select("crowd", "key").distinct())
+            .withColumn("first", F.min_by("key", F.xxhash64("key")).over(part))
+            .where("n > 1").select("crowd", "key", "n", "first").distinct())
 
 
-def _possible_links(crowds: DataFrame, percent: int) -> DataFrame:
+def _possible_links(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets of a crowd whose bitmaps allow them to be similar.
 
-    In a large crowd every set is first compared with one of them.  What these links connect, over all crowds, is one
+    In a large crowd every set is first compared with its first one, once for all crowds that the two share.  What these links connect, over all crowds, is one
     group.  A crowd inside one group is done; in the others, the sets outside the group of their crowd's first one
     are compared with all sets of the crowd, a run of each at a time.
     """
-    sizes = crowds.groupBy("crowd").agg(F.count("*").alias("n"), F.min_by(F.struct("key", "size", "bits"), F.xxhash64("key")).alias("first"))
-    large = sizes.where(F.col("n") > SCREEN_RUN)
+    pairs = crowds.where("key <> first").groupBy("key", "first").agg(F.max("n").alias("n"))
+    heads = sets.select(F.col("key").alias("head"), F.struct("key", "size", "bits").alias("first"))
+    large = pairs.where(F.col("n") > SCREEN_RUN).select("key", F.col("first").alias("head")).join(sets, "key").join(heads, "head")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("key", "size", "bits", "first")]
             near = [(key, first["key"]) for key, size, bits, first in zip(*columns)
-                    if key != first["key"] and may_link([bits, first["bits"]], np.array([size, first["size"]]), percent)[0, 1]]
+                    if may_link([bits, first["bits"]], np.array([size, first["size"]]), percent)[0, 1]]
             yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in near], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    known = components(crowds.join(large, "crowd").select("key", "size", "bits", "first").mapInArrow(compare, "a long, b long"))
+    known = components(large.select("key", "size", "bits", "first").mapInArrow(compare, "a long, b long"))
     known = stored(known.union(known.select("component", "component").distinct()))
-    grouped = crowds.join(known, crowds["key"] == known["node"], "left").select(
-        "crowd", "key", "size", "bits", F.coalesce("component", "key").alias("group"))
-    open_crowds = grouped.groupBy("crowd").agg(
-        F.count("*").alias("n"), F.min_by("group", F.xxhash64("key")).alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
-    grouped = stored(grouped.join(open_crowds.where("low <> high").select("crowd", "n", "first"), "crowd"))
+    sets = stored(sets.join(known, sets["key"] == known["node"], "left").select("key", "size", "bits", F.coalesce("component", "key").alias("group")))
+    heads = sets.select(F.col("key").alias("first"), F.col("group").alias("first_group"))
+    apart = pairs.select("key", "first").join(sets.select("key", "group"), "key").join(heads, "first").where("group <> first_group")
+    open_crowds = crowds.join(apart.select("key", "first", "first_group"), ["key", "first"]).select("crowd", "first_group").distinct()
+    grouped = stored(crowds.select("crowd", "key", "n").join(open_crowds, "crowd").join(sets, "key")
+                     .select("crowd", "key", "size", "bits", "group", "n", F.col("first_group").alias("first")))
     small, compared = grouped.where(F.col("n") <= SCREEN_RUN), grouped.where(F.col("n") > SCREEN_RUN)
     tiles = max(1, small.count() // (4 * SCREEN_RUN))
     left = F.col("group") != F.col("first")
