@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import conftest
 
+from tessera.operators import gather
 from tessera.operators.upsert import upsert_latest
 from tessera.plans import parts, polls, quotes
 from tessera.sources.schemas import PART_TEXTS, POLL_RESPONSES, QUOTE_SHEET
@@ -305,3 +306,33 @@ def test_texts_up_to_a_week_before_a_quote(spark):
     texts = spark.createDataFrame([(i, part, "email", None, t, at, None) for i, part, t in written], PART_TEXTS)
     sheet = spark.createDataFrame([(1, 5, *[None] * 9, at)], QUOTE_SHEET)
     assert sorted(r.text_id for r in jobs.texts_before_quotes(sheet, texts).collect()) == [2, 3]
+
+
+def test_pairs_of_a_busy_part_take_little_space(spark, scratch):
+    # Made-up rows of one part, in no order of time: texts of one week, quotes of that week and the next.
+    time = lambda days: F.expr(f"timestamp_ntz'2026-03-05' + make_dt_interval(0, 0, 0, pmod(xxhash64(id), {days} * 86400000000) / 1000000)")
+    blank = lambda schema, known: [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    quotes = spark.range(1000).select(blank(QUOTE_SHEET, {"row_id": F.xxhash64("id"), "part_id": F.lit(5), "loaded_at": time(14)}))
+    texts = spark.range(2000).select(blank(PART_TEXTS, {"text_id": F.xxhash64("id"), "part_id": F.lit(5), "written_at": time(7)}))
+    quotes.write.parquet(scratch + "/quotes")
+    texts.write.parquet(scratch + "/texts")
+    target = scratch + "/pairs"
+    jobs.stream_texts_before_quotes(spark, scratch + "/quotes", scratch + "/texts", target, scratch + "/ck")
+    near = F.expr("written_at BETWEEN loaded_at - INTERVAL '7' DAY AND loaded_at")
+    pairs = quotes.select("loaded_at").join(texts.select("written_at"), near).count()
+    assert spark.read.parquet(target).distinct().count() == pairs > 900_000
+    size = sum(os.path.getsize(f"{target}/{f}") for f in os.listdir(target) if f.endswith(".parquet"))
+    assert size < pairs / 2, size / pairs
+
+
+def test_gathered_blocks_hold_every_row_once(spark, monkeypatch):
+    # Made-up rows: a busy key, rare keys and missing ones, gathered a few at a time.
+    rows = [(1 if i % 2 else i % 7 or None, -i, str(i)) for i in range(60)] + [(1, None, "late")]
+    table = spark.createDataFrame(rows, "key long, time long, name string").coalesce(1)
+    monkeypatch.setattr(gather, "BLOCK_ROWS", 4)
+    blocks = gather.gather_local(table, ["key"], "time", "members").collect()
+    assert sorted(map(str, rows)) == sorted(str((b.key, m.time, m.name)) for b in blocks for m in b.members)
+    for block in blocks:
+        times = [m.time for m in block.members if m.time is not None]
+        assert times == sorted(times)
+    assert gather.gather_local(table.where("false"), ["key"], "time", "members").count() == 0
