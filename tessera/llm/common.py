@@ -113,15 +113,30 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]``: equal bytes give equal hashes wherever they stand."""
+def _running_sums(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums whose differences tell spans apart, and the factors that make these independent of the place."""
     up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:len(data)], out=total[1:])
+    return total, down
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``: equal bytes give equal hashes wherever they stand."""
+    total, down = _running_sums(data, values)
     return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """``span_hashes`` of every ``width`` bytes of ``data``, which holds at least so many."""
+    total, down = _running_sums(data, BYTE_VALUES)
+    hashes = total[width:] - total[:-width]
+    hashes *= down[:len(hashes)]
+    hashes += np.uint64(width)
+    return mixed(hashes)
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray,
                 values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words between ASCII white space, and each text's bounds among them."""

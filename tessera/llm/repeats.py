@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import long_id, mixed, span_hashes, stored, text_blocks
-from tessera.llm.suffixes import common_prefixes, suffix_array
+from tessera.llm.common import long_id, mixed, stored, text_blocks, window_hashes
+from tessera.llm.suffixes import like_previous, suffix_array
 from tessera.sources.tables import read_table
 
 # Bytes of a shard's suffix array, and starts in a run.
@@ -32,8 +32,7 @@ def marked_runs(data: np.ndarray, bounds: np.ndarray, length: int, inner: int) -
     none = np.empty(0, np.int64)
     if len(data) < length:
         return none, none.view(np.uint64), none, none, none > 0
-    at = np.arange(len(data) - inner + 1)
-    least = inside = span_hashes(data, at, at + inner)
+    least = inside = window_hashes(data, inner)
     width, done = length - inner + 1, 1
     while done < width:
         step = min(done, width - done)
@@ -43,31 +42,31 @@ def marked_runs(data: np.ndarray, bounds: np.ndarray, length: int, inner: int) -
     np.add.at(edge, bounds[:-1], 1)
     np.add.at(edge, np.maximum(bounds[:-1], bounds[1:] - length + 1), -1)
     whole = np.cumsum(edge)[:len(least)] > 0
-    text = np.searchsorted(bounds, np.arange(len(least)), side="right") - 1
-    first = whole & np.r_[True, ~whole[:-1] | (least[1:] != least[:-1])]
-    first |= whole & ((np.arange(len(least)) - bounds[text]) % RUN == 0)
-    starts = np.flatnonzero(first)
+    first = np.r_[True, ~whole[:-1] | (least[1:] != least[:-1])]
+    sizes = np.diff(bounds)
+    for at in range(0, int(sizes.max()), RUN):
+        first[bounds[:-1][sizes >= at + length] + at] = True
+    starts = np.flatnonzero(first & whole)
+    text = np.searchsorted(bounds, starts, side="right") - 1
     stops = np.flatnonzero(np.r_[whole[1:] <= False, True] & whole) + 1
     ends = np.minimum(np.r_[starts[1:], len(least)], stops[np.searchsorted(stops, starts, side="right")]) if len(starts) else starts
     # The run goes on after the marking string has left its first place.
     left = np.r_[0, np.cumsum(inside[:len(least)] == least)]
     again = left[np.maximum(ends - 1, 0)] > left[starts]
-    return text[starts], mixed(least[starts]), starts - bounds[text[starts]], ends - starts, again
+    return text, mixed(least[starts]), starts - bounds[text], ends - starts, again
 
 
 def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each piece, which starts of ``length`` bytes also start elsewhere in the pieces."""
-    s = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int32)
-    firsts = np.cumsum([0, *(len(p) + 1 for p in pieces)])
-    s += 1
-    s[firsts[1:] - 1] = 0
-    before, common = common_prefixes(np.where(s > 0, s - 1, 0), suffix_array(s), length)
-    # A piece's end reads like a zero byte, so only strings that lie in their pieces as a whole count.
-    whole = np.repeat(firsts[1:], np.diff(firsts)) - np.arange(len(s)) > length
-    twice = np.zeros(len(s), bool)
-    here = np.flatnonzero((common >= length) & whole & whole[before])
-    twice[here] = twice[before[here]] = True
-    return [twice[a:a + len(p) - length + 1] for a, p in zip(firsts, pieces)]
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    bounds = np.cumsum([0, *map(len, pieces)])
+    # Only strings that lie in their pieces as a whole are sorted, by just their own bytes.
+    whole = np.flatnonzero(np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data)) >= length)
+    order = suffix_array(data, starts=whole, most=length)
+    same = like_previous(data, order, length)
+    twice = np.zeros(len(data), bool)
+    twice[order[same]] = twice[order[same - 1]] = True
+    return [twice[a:a + len(p) - length + 1] for a, p in zip(bounds, pieces)]
 
 
 def spans_of(flags: np.ndarray, length: int) -> list[tuple[int, int]]:

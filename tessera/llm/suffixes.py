@@ -1,9 +1,8 @@
-"""Suffix arrays by induced sorting.
+"""Suffix arrays by prefix doubling, several prefixes at a time.
 
-The classic induced sort fills the array one suffix at a time.  For the text itself the
-scan goes in runs: all entries before the first place that the run itself would fill are
-final, so numpy can induce from them at once.  The strings of names that the recursion
-sorts repeat themselves at short range, which cuts runs short; they are scanned plainly.
+Prefixes of one width are numbered in their order.  As many neighbouring numbers as fit in
+64 bits then stand for a prefix several times as wide, so a few numpy sorts order even long
+prefixes, however much the text repeats itself.
 """
 
 from __future__ import annotations
@@ -11,131 +10,49 @@ from __future__ import annotations
 import numpy as np
 
 
-def _rank(keys: np.ndarray) -> np.ndarray:
-    """Each entry's place among the earlier entries with its key."""
-    order = keys.argsort(kind="stable")
-    ordered = keys[order]
-    new = np.ones(len(keys), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
-    first = new.nonzero()[0]
-    out = np.empty(len(keys), np.int64)
-    out[order] = np.arange(len(keys)) - first[new.cumsum() - 1]
-    return out
+def suffix_array(s: np.ndarray, named: bool = False, starts: np.ndarray | None = None,
+                 most: int | None = None) -> np.ndarray:
+    """Starts of the suffixes of ``s`` (whole numbers from 0) in order; the end sorts first.
 
-
-def _scan_runs(array: np.ndarray, s: np.ndarray, rising: np.ndarray, free: np.ndarray, falling: bool) -> None:
-    """Place suffixes from the one shorter, many entries at a time: good for the bytes of a text."""
-    n, sign = len(s), 1 if falling else -1
-    at, run = (0 if falling else n - 1), 64
-    while 0 <= at < n:
-        stop = min(at + run, n) if falling else max(at - run, -1)
-        part = array[at:stop] if falling else array[stop + 1:at + 1][::-1]
-        use = np.flatnonzero(part > 0)
-        before = part[use] - 1
-        wanted = rising[before] != falling
-        use, before = use[wanted], before[wanted]
-        keys = s[before]
-        run = min(2 * run, 4096)
-        if len(keys):
-            to = free[keys] + sign * _rank(keys)
-            first = int(to.min()) if falling else int(to.max())
-            if (first - stop) * sign < 0:
-                stop = first
-                kept = np.searchsorted(use, (stop - at) * sign)
-                before, keys, to = before[:kept], keys[:kept], to[:kept]
-                run = max(16, abs(stop - at))
-            array[to] = before
-            np.add.at(free, keys, sign)
-        at = stop
-
-
-def _scan_places(array: np.ndarray, s: np.ndarray, rising: np.ndarray, free: np.ndarray, falling: bool) -> None:
-    """The same one entry at a time: good for strings of names, where runs would be short."""
-    # The first symbol of the suffix one longer, or -1 if it is of the other kind or the place is empty.
-    longer = np.r_[-1, np.where(rising[:-1] != falling, s[:-1].astype(np.int64), -1), -1].tolist()
-    places, free, step = array.tolist(), free.tolist(), 1 if falling else -1
-    for start in places if falling else reversed(places):
-        symbol = longer[start]
-        if symbol >= 0:
-            places[free[symbol]] = start - 1
-            free[symbol] += step
-    array[:] = places
-
-
-def _induce(s: np.ndarray, rising: np.ndarray, seeds: np.ndarray, named: bool) -> np.ndarray:
-    """Sort all suffixes from the order of ``seeds``, the suffixes that are smaller than both neighbours."""
-    ends = np.cumsum(np.bincount(s))
-    if len(ends) <= 1 << 16:
-        s = s.astype(np.uint16)  # numpy sorts these by counting
-    array = np.full(len(s), -1)
-    back = seeds[::-1]
-    array[ends[s[back]] - 1 - _rank(s[back])] = back
-    scan = _scan_places if named else _scan_runs
-    free = np.r_[0, ends[:-1]]
-    array[free[s[-1]]] = len(s) - 1
-    free[s[-1]] += 1
-    scan(array, s, rising, free, True)
-    array[(array >= 0) & rising[array]] = -1
-    scan(array, s, rising, ends - 1, False)
-    return array
-
-
-def suffix_array(s: np.ndarray, named: bool = False) -> np.ndarray:
-    """Starts of the suffixes of ``s`` (small whole numbers from 0) in order; the end sorts first.
-
-    ``named`` tells that the symbols are names of pieces of another string.
+    Only ``starts`` are sorted, if given, and only by their first ``most`` symbols: suffixes
+    that agree so far stand together in any order.  ``named`` tells that the symbols are names
+    of pieces of another string, which may be large and far apart.
     """
     n = len(s)
-    if n < 2:
-        return np.arange(n)
-    # A suffix is rising if the next one is larger: told by the next change of symbol.
-    change = np.where(s[1:] != s[:-1], np.arange(n - 1), n - 1)
-    change = np.r_[np.minimum.accumulate(change[::-1])[::-1], n - 1]
-    rising = s[np.minimum(change + 1, n - 1)] > s[change]
-    low = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
-    if len(low) < 2:
-        return _induce(s, rising, low, named)
-    # Sort the pieces between low points, name equal pieces alike, and sort the names' own suffixes.
-    order = _induce(s, rising, low, named)
-    is_low = np.zeros(n, bool)
-    is_low[low] = True
-    order = order[is_low[order]]
-    index = np.zeros(n, np.int64)
-    index[low] = np.arange(len(low))
-    size = np.r_[np.diff(low) + 1, -1][index[order]]
-    new = np.r_[True, (size[1:] != size[:-1]) | (size[1:] < 0)]
-    same = np.flatnonzero(~new)
-    for lo in range(0, len(same), 1 << 17):
-        some = same[lo:lo + (1 << 17)]
-        length = size[some]
-        first = np.cumsum(length) - length
-        step = np.arange(length.sum()) - np.repeat(first, length)
-        differs = s[np.repeat(order[some], length) + step] != s[np.repeat(order[some - 1], length) + step]
-        new[some] = np.logical_or.reduceat(differs, first)
-    names = np.cumsum(new) - 1
-    if names[-1] + 1 < len(low):
-        reduced = np.empty(len(low), np.int64)
-        reduced[index[order]] = names
-        order = low[suffix_array(reduced, named=True)]
-    return _induce(s, rising, order, named)
-
-
-def common_prefixes(s: np.ndarray, order: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """By position in the text: the suffix sorted just before, and how many bytes both start with.
-
-    Counted up to ``most``, eight bytes at a time.
-    """
-    before = np.full(len(s), -1)
-    before[order[1:]] = order[:-1]
-    padded = np.r_[s, np.zeros(most + 8, s.dtype)].astype(np.uint64)
-    words = sum(padded[i:len(padded) - 7 + i] << np.uint64(8 * i) for i in range(8))
-    common = np.zeros(len(s), np.int64)
-    here = np.flatnonzero(before >= 0)
-    for done in range(0, most, 8):
-        differ = words[here + done] ^ words[before[here] + done]
-        ended = differ != 0
-        lowest = differ[ended] & (~differ[ended] + np.uint64(1))
-        common[here[ended]] = done + (np.log2(lowest.astype(np.float64)).astype(np.int64) >> 3)
-        here = here[~ended]
-    common[here] = most
-    return before, np.minimum(common, most)
+    if not n:
+        return np.arange(0)
+    most = min(most or n, n)
+    # The end reads as zeros.
+    names = (np.unique(s, return_inverse=True)[1] if named else s).astype(np.uint32) + np.uint32(1)
+    width = 1
+    while True:
+        bits = int(names.max()).bit_length()
+        reach = min(width * (64 // bits), most)
+        padded = np.r_[names, np.zeros(reach, np.uint32)]
+        keys = np.zeros(n, np.uint64)
+        for at in range(0, reach, width):
+            at = min(at, reach - width)
+            keys <<= np.uint64(bits)
+            keys |= padded[at:at + n]
+        if reach == most and starts is not None:
+            return starts[keys[starts].argsort()]
+        order = keys.argsort()
+        keys = keys[order]
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        if reach == most or (starts is None and new.all()):
+            return order
+        names[order] = new.cumsum(dtype=np.uint32)
+        width = reach
+
+
+def like_previous(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Which entries of ``order`` but the first start with the same ``length`` bytes as the entry before."""
+    same = np.arange(1, len(order))
+    step = 8 if length >= 8 else 1
+    # Overlapping words, one from every byte.
+    words = np.ndarray(max(0, len(data) - step + 1), f"u{step}", data, strides=(1,))
+    # Neighbours in the order differ late, if at all.
+    for at in range(length - step, -step, -step):
+        at = max(at, 0)
+        same = same[words[order[same] + at] == words[order[same - 1] + at]]
+    return same
