m_code_c_code_pairs: drop copied records before pairing codes

Symptom: on large part text tables, counting pairs of codes filled the memory of its tasks and spilled to disk.
Evidence: a record can hold thousands of pairs. Each pair was repeated for the two distinct counts and kept with its record id until the copies of records were gone. 4 million texts with a 2 GB heap spilled 4456 MB, and a task held up to 747 MB.
Fix: copies are dropped while a record is still two short lists of codes. Its pairs are made after that, spread over all shuffle partitions, and only parts need a distinct count.
Effect: at 1 GB of input CPU 893 -> 685 s, shuffle 3.13 -> 1.47 GB, spill 0.66 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 973 -> 872 MB; at 6 GB of input CPU 4049 -> 2514 s, shuffle 19.24 -> 8.94 GB, spill 6.17 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 91 -> 16 s, peak JVM execution memory of a task 1805 -> 738 MB; with hot keys, at 1 GB of input CPU 759 -> 683 s, shuffle 3.12 -> 1.46 GB, spill 0.66 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 973 -> 872 MB.

@@ -178,17 +178,21 @@ def m_code_c_code_pairs_of(texts: DataFrame) -> DataFrame:
     """``m_code, c_code, records, parts``: M and C codes found in the same record.
 
     Pairs are formed inside one record from its distinct codes, so the work per
-    record is bounded by that record's own text.
+    record is bounded by that record's own text.  Copies are dropped while a
+    record is still two short lists: its pairs can be thousands of rows.
     """
     m = F.array_distinct(matches("text", "m_codes"))
     c = F.array_distinct(matches("text", "c_codes"))
-    # No size filter first: it would be pushed below the projection and run both
-    # regular expressions twice; exploding an empty array already yields nothing.
-    both = texts.select("text_id", "part_id", m.alias("m"), c.alias("c"))
-    pairs = (both.select("text_id", "part_id", F.explode("m").alias("m_code"), "c")
-                 .select("text_id", "part_id", "m_code", F.explode("c").alias("c_code")))
+    coded = texts.where(contains_match("text", PRESETS["m_codes"]) & contains_match("text", PRESETS["c_codes"]))
+    records = coded.select("text_id", "part_id", m.alias("m"), c.alias("c")).distinct()
+    # The lists are so much smaller than their pairs that adaptive execution would leave them to a few
+    # tasks, each with a large share of the pairs.  A given number of partitions is kept.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (records.repartition(tasks, "text_id")
+                    .select("text_id", "part_id", F.explode("m").alias("m_code"), "c")
+                    .select("text_id", "part_id", "m_code", F.explode("c").alias("c_code")))
     return pairs.groupBy("m_code", "c_code").agg(
-        F.count_distinct("text_id").alias("records"),
+        F.count("text_id").alias("records"),
         F.count_distinct("part_id").alias("parts"))
 
 

@@ -132,6 +132,19 @@ def test_copies_count_once(spark):
     assert parts.preset_matches_of(df, "m_codes").count() == 3
 
 
+def test_code_pairs_are_made_once_per_record(spark):
+    # Made-up texts: a record with its copy, one without a part, two without an id, and some that lack a code.
+    df = spark.createDataFrame(
+        [(1, 5, "M10001 M20002 C12345")] * 2 + [(2, 5, "M10001 C12345 C12345"), (3, None, "M10001C12345")]
+        + [(None, 6, "M20002 C54321")] * 2 + [(4, 7, "M10001"), (5, 7, "C12345"), (6, 7, ""), (7, 7, None)],
+        "text_id long, part_id long, text string")
+    pairs = parts.m_code_c_code_pairs_of(df)
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        ("M10001", "C12345", 3, 1), ("M20002", "C12345", 1, 1), ("M20002", "C54321", 0, 1)]
+    # No step repeats every pair for each of the two counts.
+    assert "Expand" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_part_code_profile_on_built_rows(spark):
     # Made-up texts: copies count once, a code repeated across records counts once,
     # and a part whose only text is NULL still appears.
