@@ -285,6 +285,16 @@ def test_bursts_end_after_24_hours_exactly(spark):
     assert [tuple(r) for r in got] == [(7, times[0], times[2], 3, 2), (7, times[3], times[3], 1, 1)]
 
 
+def test_bursts_send_no_times_beside_their_window(spark):
+    # Made-up responses: one person's copied pair, one without a time, and one at the hour a clock change skips.
+    skipped = dt.datetime(2026, 3, 29, 2, 30)
+    rows = [(1, 1, 7, None, None, None, "web", skipped, skipped)] * 2 + [(2, 2, 7, None, None, None, "web", None, skipped)]
+    bursts = jobs.bursts_of(spark.createDataFrame(rows, POLL_RESPONSES))
+    assert [tuple(r) for r in bursts.collect()] == [(7, skipped, skipped, 1, 1)]
+    plan = bursts._jdf.queryExecution().optimizedPlan().toString()
+    assert "session_window" in plan and "min(submitted_at" not in plan and "max(submitted_at" not in plan
+
+
 def test_texts_and_quotes_meet_in_any_order_and_after_a_restart(spark, scratch, sf_dir):
     sheet, texts = read_table(spark, sf_dir, "quote_sheet"), read_table(spark, sf_dir, "part_texts")
     quotes_in, texts_in, target, ck = (scratch + p for p in ("/quotes", "/texts", "/pairs", "/ck"))
