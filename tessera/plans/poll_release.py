@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import trim_blanks
@@ -31,26 +31,20 @@ def release_of(grouped: DataFrame, least: int = LEAST_RESPONDENTS) -> DataFrame:
     """``poll_id, country, area, age_band, answer, responses`` of groups with ``least`` respondents or more.
 
     Small groups lose their country, then those still small their area, then their age band.  An anonymous
-    response counts as one respondent.  To tell whether groups are small once merged, each needs only the ids of
-    ``least`` respondents, so the steps run over one short row per group.  ``grouped`` is read twice.
+    response counts as one respondent.  Groups that merge may share respondents, so each group keeps a short sketch
+    of them: up to ``least`` people it holds a 64-bit hash of each and counts exactly, and beyond that it never says less.
     """
+    size = max(4, (least - 1).bit_length())  # as a power of two; 4 is the smallest there is
     counts = {f"n{i}": F.count_if(F.col("answer").eqNullSafe(a)) for i, a in enumerate([*ANSWERS, None])}
     counts["anonymous"] = F.count_if(F.col("respondent_id").isNull())
-    no_ids = F.array().cast("array<bigint>")
-    counted = grouped.groupBy(*GROUP).agg(*[c.alias(name) for name, c in counts.items()]).withColumn("ids", no_ids)
-    place = F.row_number().over(Window.partitionBy(*GROUP).orderBy("respondent_id"))
-    some = (grouped.where("respondent_id IS NOT NULL").select(*GROUP, "respondent_id").distinct()
-            .withColumn("place", place).where(F.col("place") <= least)
-            .select(*GROUP, *[F.lit(0).cast("long").alias(name) for name in counts], F.array("respondent_id").alias("ids")))
-
-    def merged(groups: DataFrame) -> DataFrame:
-        ids = F.array_distinct(F.flatten(F.collect_list("ids")))
-        return groups.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in counts], ids.alias("ids"))
-
-    enough = F.size("ids") + F.col("anonymous") >= least
-    groups = merged(counted.unionByName(some))
+    people = F.theta_sketch_agg("respondent_id", size).alias("people")
+    groups = grouped.groupBy(*GROUP).agg(*[c.alias(name) for name, c in counts.items()], people)
+    # Groups merge within their poll only, and the lists of countries and bands bound how many it has.
+    groups = groups.repartition("poll_id")
+    enough = F.theta_sketch_estimate("people") + F.col("anonymous") >= least
     for column in HIDDEN:
-        groups = merged(groups.withColumn(column, F.when(enough, F.col(column))))
+        groups = (groups.withColumn(column, F.when(enough, F.col(column))).groupBy(*GROUP)
+                  .agg(*[F.sum(name).alias(name) for name in counts], F.theta_union_agg("people", size).alias("people")))
     answers = F.array(*[F.struct(F.lit(a).cast("string").alias("answer"), F.col(f"n{i}").alias("responses"))
                         for i, a in enumerate([*ANSWERS, None])])
     return groups.where(enough).select(*GROUP, F.inline(answers)).where("responses > 0")

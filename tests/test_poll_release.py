@@ -13,10 +13,12 @@ def test_matches_sql(spark, scale):
     assert assert_matches_sql(poll_release.release_file(spark, d), duck(d), poll_release.RELEASE_FILE_SQL) > 0
 
 
-def _release(spark, rows):
+SCHEMA = "poll_id long, country string, area string, age_band string, respondent_id long, answer string"
+
+
+def _release(spark, rows, **least):
     """Made-up responses: country, area, age band, respondent and answer, all in poll 1."""
-    schema = "poll_id long, country string, area string, age_band string, respondent_id long, answer string"
-    got = poll_release.release_of(spark.createDataFrame([(1, *r) for r in rows], schema)).collect()
+    got = poll_release.release_of(spark.createDataFrame([(1, *r) for r in rows], SCHEMA), **least).collect()
     return {tuple(r)[1:5]: r.responses for r in got}
 
 
@@ -36,3 +38,17 @@ def test_people_are_counted_and_not_responses(spark):
     assert _release(spark, again + [("XA", "X", "18-24", None, "Oppose")]) == {
         ("XA", "X", "18-24", "Support"): 40, ("XA", "X", "18-24", "Oppose"): 1}
     assert _release(spark, [(None, None, None, None, "Unsure")] * 5) == {(None, None, None, "Unsure"): 5}
+
+
+@pytest.mark.parametrize("least", [5, 16, 40])
+def test_groups_of_any_size_are_told_apart(spark, least):
+    # Made-up groups of 1 to 90 people in areas of their own; everyone answers three times.
+    groups = {f"X{n}": n for n in [*range(1, 50), 90]}
+    rows = [(g, g, g, 1000 * n + i, "Support") for g, n in groups.items() for i in range(n)] * 3
+    got = _release(spark, rows, least=least)
+    assert {k[0]: v for k, v in got.items() if k[0]} == {g: 3 * n for g, n in groups.items() if n >= least}
+
+
+def test_groups_are_shuffled_twice_at_most(spark):
+    plan = poll_release.release_of(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
