@@ -19,12 +19,12 @@ HIDDEN = ("country", "area", "age_band")
 
 def grouped_responses_of(responses: DataFrame, registry: DataFrame, countries: DataFrame, bands: DataFrame) -> DataFrame:
     """``poll_id, country, area, age_band, respondent_id, answer`` of every current response."""
-    current = current_responses(responses, ["poll_id", "respondent_id", "answer", "age_band"])
+    # Typed values are brought to their few spellings before responses are sent anywhere.
+    typed = responses.withColumns({"answer": normalized_answer(), "typed": trim_blanks("age_band")})
+    current = current_responses(typed, ["poll_id", "respondent_id", "answer", "typed"])
     known = bands.select(F.col("age_band").alias("band"))
-    typed = current.withColumn("typed", trim_blanks("age_band")).drop("age_band")
-    return (with_home(typed, registry, countries).join(known, F.col("typed") == F.col("band"), "left")
-            .select("poll_id", "country", "area", F.col("band").alias("age_band"), "respondent_id",
-                    normalized_answer().alias("answer")))
+    return (with_home(current, registry, countries).join(known, F.col("typed") == F.col("band"), "left")
+            .select("poll_id", "country", "area", F.col("band").alias("age_band"), "respondent_id", "answer"))
 
 
 def release_of(grouped: DataFrame, least: int = LEAST_RESPONDENTS) -> DataFrame:

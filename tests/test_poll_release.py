@@ -5,6 +5,7 @@ import pytest
 from helpers import assert_matches_sql, duck
 
 from tessera.plans import poll_release
+from tessera.sources.tables import read_table
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -52,3 +53,11 @@ def test_groups_of_any_size_are_told_apart(spark, least):
 def test_groups_are_shuffled_twice_at_most(spark):
     plan = poll_release.release_of(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_answers_are_spelled_alike_before_they_are_sent(spark):
+    tables = ("poll_responses", "panel_registry", "country_list", "band_order")
+    grouped = poll_release.grouped_responses_of(*(read_table(spark, conftest.data_dir("sf0.001"), t) for t in tables))
+    # A plan is written from its last step to its first.
+    plan = grouped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by(") < plan.index("lower(trim(")
